@@ -1,0 +1,37 @@
+"""Running aggregates over an ordered sequence that may be one huge group.
+
+A running sum over all lines of one file, done with a window partitioned by the file,
+would run that whole file in one task.  Here the sequence is cut into fixed-size
+blocks: the window runs per (group, block) in parallel, each block is reduced to one
+carry value, the carries are accumulated over the (few) blocks of each group, and the
+carry is joined back.  The join only shuffles the small carry table, because the rows
+are already partitioned by (group, block) from the window.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+DEFAULT_BLOCK = 1 << 17
+
+
+def blocked_running(df: DataFrame, group: str, order: str, block: str, value: Column, how: str, out: str) -> DataFrame:
+    """Add ``out``: the running ``sum`` or ``max`` of ``value`` up to and including each row.
+
+    ``block`` names an existing column holding a block number that grows with ``order``
+    (for instance ``(line_no - 1) div n``).
+    """
+    agg = {"sum": F.sum, "max": F.max}[how]
+    w = Window.partitionBy(group, block).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    inner = df.withColumn(f"{out}__in", agg(value).over(w))
+    per_block = df.groupBy(group, block).agg(agg(value).alias(f"{out}__b"))
+    wb = Window.partitionBy(group).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select(F.col(group).alias(f"{out}__g"), F.col(block).alias(f"{out}__k"),
+                             agg(f"{out}__b").over(wb).alias(f"{out}__c"))
+    joined = inner.join(carry, (inner[group] == carry[f"{out}__g"]) & (inner[block] == carry[f"{out}__k"]), "left")
+    if how == "sum":
+        total = F.coalesce(F.col(f"{out}__c"), F.lit(0)) + F.coalesce(F.col(f"{out}__in"), F.lit(0))
+    else:
+        total = F.greatest(F.col(f"{out}__c"), F.col(f"{out}__in"))
+    return joined.withColumn(out, total).drop(f"{out}__in", f"{out}__g", f"{out}__k", f"{out}__c")

@@ -256,3 +256,115 @@ def unmatched_lookup_values_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 def dimension_id_drift_job(spark: SparkSession, base_dir: str, cutoff: str = "2023-01-01") -> DataFrame:
     return audits.dimension_id_drift(raw_table(spark, base_dir), cutoff)
+
+
+# ---------------------------------------------------------------- landed extracts
+def extract_lines_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "extract_lines")
+
+
+def scan_csv_tolerant_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tradestar.sources import extracts
+
+    return extracts.scan_csv_tolerant(extract_lines_table(spark, base_dir))
+
+
+def normalize_headers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tradestar.sources import extracts
+
+    return extracts.normalize_headers(extract_lines_table(spark, base_dir))
+
+
+def drop_optional_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tradestar.sources import extracts
+
+    return extracts.drop_optional_columns(extract_lines_table(spark, base_dir))
+
+
+def normalize_null_tokens_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tradestar.sources import extracts
+
+    return extracts.normalize_null_tokens(extracts.scan_csv_tolerant(extract_lines_table(spark, base_dir)))
+
+
+def parse_decimal_comma_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tradestar.sources import extracts
+
+    return extracts.parse_amounts(extract_lines_table(spark, base_dir))
+
+
+def load_error_budget_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tradestar.sources import extracts
+
+    return extracts.load_error_budget(extract_lines_table(spark, base_dir))
+
+
+def ingest_reject_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tradestar.sources import extracts
+
+    return extracts.file_report(extract_lines_table(spark, base_dir))
+
+
+def header_drift_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tradestar.sources import extracts
+
+    return extracts.header_drift(extract_lines_table(spark, base_dir))
+
+
+def file_landing_lag_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tradestar.sources import extracts
+
+    return extracts.landing_lag(extract_lines_table(spark, base_dir))
+
+
+# ---------------------------------------------------------------- flows that write
+def monthly_extract_ingest_job(spark: SparkSession, base_dir: str, period: str = "2024-01") -> DataFrame:
+    """Load one month of landed extracts into a raw table under a fresh work folder."""
+    from tradestar.customs import RAW_SOURCE_COLUMNS
+    from tradestar.plans import ingest
+    from tradestar.session import scratch_dir
+
+    work = scratch_dir(spark, "monthly-ingest")
+    res = ingest.monthly_extract_ingest(extract_lines_table(spark, base_dir), period, f"{work}/raw",
+                                        f"{work}/archive", f"{work}/reports")
+    return res.rows.select(*RAW_SOURCE_COLUMNS, "load_period")
+
+
+def backfill_periods_job(spark: SparkSession, base_dir: str, first: str = "2024-01",
+                         last: str = "2024-12") -> DataFrame:
+    """Load every landed month between two periods into a raw table under a fresh work folder."""
+    from tradestar.plans import ingest
+    from tradestar.session import scratch_dir
+
+    work = scratch_dir(spark, "backfill")
+    return ingest.backfill_periods(extract_lines_table(spark, base_dir), first, last, f"{work}/raw",
+                                   f"{work}/archive", f"{work}/reports").rows
+
+
+def star_schema_build_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild and store the whole star from the raw table; returns the stored fact."""
+    from tradestar.plans import ingest
+    from tradestar.session import scratch_dir
+
+    build = scratch_dir(spark, "star")
+    models = ingest.build_star(raw_table(spark, base_dir), countries_table(spark, base_dir), build)
+    return models["fact_trade"]
+
+
+def checked_publish_job(spark: SparkSession, base_dir: str, period: str = "2024-01") -> DataFrame:
+    """The monthly run on the raw table plus one landed month; returns the 19-row check report."""
+    from tradestar.plans import ingest
+    from tradestar.session import scratch_dir
+
+    work = scratch_dir(spark, "monthly-run")
+    report, _ = ingest.monthly_flow(extract_lines_table(spark, base_dir), period, raw_table(spark, base_dir),
+                                    countries_table(spark, base_dir), work, raise_on_failure=False)
+    return report
+
+
+def period_manifest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The month manifest spanning the raw table's loaded periods."""
+    from tradestar.plans import ingest
+
+    span = raw_table(spark, base_dir).agg(F.min("load_period").alias("a"), F.max("load_period").alias("b")).first()
+    return ingest.period_manifest(spark, span.a.isoformat()[:7], span.b.isoformat()[:7])
