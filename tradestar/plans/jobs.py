@@ -368,3 +368,76 @@ def period_manifest_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
     span = raw_table(spark, base_dir).agg(F.min("load_period").alias("a"), F.max("load_period").alias("b")).first()
     return ingest.period_manifest(spark, span.a.isoformat()[:7], span.b.isoformat()[:7])
+
+
+# ---------------------------------------------------------------- archive round trips
+def sink_csv_archive_job(spark: SparkSession, base_dir: str, period: str = "2023-06-01") -> DataFrame:
+    """Archive one period of the raw table as CSV (twice, the second replacing the first) and read it back."""
+    from tradestar.customs import RAW_SOURCE_COLUMNS
+    from tradestar.session import scratch_dir
+    from tradestar.sources.storage import period_literal, read_archive, write_archive
+
+    archive = scratch_dir(spark, "archive")
+    rows = raw_table(spark, base_dir).where(F.col("load_period") == period_literal(period))
+    write_archive(rows, archive)
+    write_archive(rows, archive)
+    return read_archive(spark, archive, [period[:7] + "-01"]).select(*RAW_SOURCE_COLUMNS)
+
+
+def load_csv_autodetect_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive every period of the raw table, then load the archive with detected column types."""
+    from tradestar.session import scratch_dir
+    from tradestar.sources.storage import load_csv_autodetect, write_archive
+
+    archive = scratch_dir(spark, "archive")
+    write_archive(raw_table(spark, base_dir), archive)
+    return load_csv_autodetect(spark, archive)
+
+
+# ---------------------------------------------------------------- approximate, graph and learned analytics
+def approx_distinct_brands_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tradestar.plans import analytics
+
+    return analytics.approx_distinct_brands_by_month(staging_rows(spark, base_dir))
+
+
+def approx_unit_value_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tradestar.plans import analytics
+
+    return analytics.approx_unit_value_quantiles(staging_rows(spark, base_dir))
+
+
+def heavy_hitter_hs_codes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tradestar.plans import analytics
+
+    return analytics.heavy_hitter_hs_codes(staging_rows(spark, base_dir))
+
+
+def trade_partner_rank_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tradestar.plans import analytics
+
+    return analytics.trade_partner_rank(trade_rows(spark, base_dir))
+
+
+def brand_entity_resolution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tradestar.plans import analytics
+
+    return analytics.brand_entity_resolution(staging_rows(spark, base_dir))
+
+
+def transport_mode_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tradestar.plans import analytics
+
+    return analytics.transport_mode_model(raw_table(spark, base_dir))
+
+
+def monthly_value_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tradestar.plans import analytics
+
+    return analytics.monthly_value_forecast(trade_rows(spark, base_dir), regimes_table(spark, base_dir))
+
+
+def unit_value_anomaly_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tradestar.plans import analytics
+
+    return analytics.unit_value_anomaly_model(staging_rows(spark, base_dir))
