@@ -42,8 +42,8 @@ LATE_ROWS_REPORT_SQL = with_star_sql("""
           WHEN 'ABRIL' THEN 4 WHEN 'MAYO' THEN 5 WHEN 'JUNIO' THEN 6 WHEN 'JULIO' THEN 7 WHEN 'AGOSTO' THEN 8
           WHEN 'SEPTIEMBRE' THEN 9 WHEN 'OCTUBRE' THEN 10 WHEN 'NOVIEMBRE' THEN 11 WHEN 'DICIEMBRE' THEN 12 END, 1) AS d
         FROM raw_records)
-SELECT load_period, count(*) AS n_rows, count_if(d = load_period) AS n_on_time, count_if(d < load_period) AS n_late,
-  count_if(d > load_period) AS n_ahead, count_if(d IS NULL) AS n_undated,
+SELECT load_period, count(*) AS n_rows, count(*) FILTER (WHERE d = load_period) AS n_on_time, count(*) FILTER (WHERE d < load_period) AS n_late,
+  count(*) FILTER (WHERE d > load_period) AS n_ahead, count(*) FILTER (WHERE d IS NULL) AS n_undated,
   CAST(max(CASE WHEN d < load_period THEN (year(load_period) * 12 + month(load_period)) - (year(d) * 12 + month(d))
     END) AS INTEGER) AS max_lag_months
 FROM r GROUP BY 1""")
@@ -84,9 +84,9 @@ def transport_imputation_coverage(raw: DataFrame) -> DataFrame:
 
 
 TRANSPORT_IMPUTATION_COVERAGE_SQL = """
-SELECT aduana, count(*) AS n_rows, count_if(medio_transporte IS NULL) AS n_missing,
-  count_if(medio_transporte IS NULL AND t IS NOT NULL) AS n_imputed,
-  count_if(medio_transporte IS NULL AND t IS NULL) AS n_unresolved
+SELECT aduana, count(*) AS n_rows, count(*) FILTER (WHERE medio_transporte IS NULL) AS n_missing,
+  count(*) FILTER (WHERE medio_transporte IS NULL AND t IS NOT NULL) AS n_imputed,
+  count(*) FILTER (WHERE medio_transporte IS NULL AND t IS NULL) AS n_unresolved
 FROM (SELECT aduana, medio_transporte, CASE
     WHEN aduana IN ('AEROP. PETTIROSSI', 'AEROPUERTO GUARANI') THEN 'AVION'
     WHEN aduana = 'CIUDAD DEL ESTE' AND (pais_origen = 'BRASIL' OR pais_procedenciadestino = 'BRASIL') THEN 'CAMION'

@@ -193,7 +193,7 @@ def office_monthly_activity(rows: DataFrame) -> DataFrame:
 
 OFFICE_MONTHLY_ACTIVITY_SQL = with_star_sql("""
 SELECT s.customs_name, d.date_id, count(*) AS n_items, count(DISTINCT s.hs_code) AS n_hs_codes,
-  sum(s.usd_fob) AS usd_fob, CAST(count_if(s.channel = 'R') AS DOUBLE) / count(*) AS red_share
+  sum(s.usd_fob) AS usd_fob, CAST(count(*) FILTER (WHERE s.channel = 'R') AS DOUBLE) / count(*) AS red_share
 FROM staging s LEFT JOIN dim_dates d ON s.year = d.year AND s.month_name = d.month_name
 GROUP BY 1, 2""")
 
@@ -209,9 +209,9 @@ def channel_mix_by_office(stg: DataFrame) -> DataFrame:
 
 
 CHANNEL_MIX_BY_OFFICE_SQL = with_star_sql("""
-SELECT customs_name, count_if(channel = 'V') AS n_v, count_if(channel = 'N') AS n_n,
-  count_if(channel = 'R') AS n_r, count_if(channel NOT IN ('V', 'N', 'R')) AS n_other,
-  count_if(channel IS NULL) AS n_null
+SELECT customs_name, count(*) FILTER (WHERE channel = 'V') AS n_v, count(*) FILTER (WHERE channel = 'N') AS n_n,
+  count(*) FILTER (WHERE channel = 'R') AS n_r, count(*) FILTER (WHERE channel NOT IN ('V', 'N', 'R')) AS n_other,
+  count(*) FILTER (WHERE channel IS NULL) AS n_null
 FROM staging GROUP BY 1""")
 
 

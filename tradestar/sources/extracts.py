@@ -66,10 +66,11 @@ def extract_headers(lines: DataFrame) -> DataFrame:
     """One row per file: raw header texts, cleaned names and field count."""
     head = lines.where(F.col("line_no") == 1).select("file_name", "line")
     texts = F.split(F.col("line"), ",", -1)
+    bare = F.split(F.regexp_replace(F.col("line"), f"^{BOM}", ""), ",", -1)
     return head.select(
         "file_name",
         texts.alias("headers"),
-        F.transform(texts, lambda h: clean_header(h)).alias("names"),
+        F.transform(bare, lambda h: clean_header(h)).alias("names"),
         F.size(texts).alias("h"),
     )
 
@@ -77,9 +78,9 @@ def extract_headers(lines: DataFrame) -> DataFrame:
 def normalize_headers(lines: DataFrame) -> DataFrame:
     """One row per file and header position: the header text and its cleaned column name."""
     heads = extract_headers(lines)
-    return heads.select("file_name", F.posexplode("headers").alias("pos", "header")).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("position"), "header",
-        clean_header("header").alias("column_name"))
+    pairs = F.arrays_zip(F.col("headers").alias("header"), F.col("names").alias("column_name"))
+    return heads.select("file_name", F.posexplode(pairs).alias("pos", "x")).select(
+        "file_name", (F.col("pos") + 1).cast("int").alias("position"), "x.header", "x.column_name")
 
 
 def drop_optional_columns(lines: DataFrame, optional: tuple[str, ...] = OPTIONAL_COLUMNS) -> DataFrame:
