@@ -103,21 +103,34 @@ def filter_first_rank(ranked: DataFrame, rank: str = "row_rank") -> DataFrame:
     return ranked.where(F.col(rank) == 1)
 
 
-def lookup_id(left: DataFrame, lookup: DataFrame, left_key: str | Sequence[str], lookup_key: str | Sequence[str],
-              id_col: str, out: str | None = None, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Left-join an id by exact equality; NULL or unknown keys keep their row with a NULL id.
+def lookup_side(lookup: DataFrame, lookup_key: str | Sequence[str], id_col: str, store: bool = True,
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """A lookup reduced to one id per non-NULL key (the smallest), ready to join.
 
-    The lookup is reduced to one id per key (the smallest) so that a duplicate key can
-    never multiply rows, stored, and broadcast only when its measured size allows.
+    A duplicate key can then never multiply rows.  The side is broadcast only when its
+    measured size allows; ``store`` checkpoints it first (for sides derived from big inputs).
     """
-    lkeys = [left_key] if isinstance(left_key, str) else list(left_key)
     rkeys = [lookup_key] if isinstance(lookup_key, str) else list(lookup_key)
-    out = out or id_col
     tmp = [f"__lk{i}" for i in range(len(rkeys))]
     side = (lookup.groupBy(*[F.col(r).alias(t) for r, t in zip(rkeys, tmp)])
-            .agg(F.min(id_col).alias(f"__id_{out}")))
+            .agg(F.min(id_col).alias("__id")))
     side = side.where(F.expr(" AND ".join(f"`{t}` IS NOT NULL" for t in tmp)))
-    side = bounded_broadcast(side, max_broadcast_rows)
+    return bounded_broadcast(side, max_broadcast_rows, store=store)
+
+
+def lookup_id(left: DataFrame, lookup: DataFrame, left_key: str | Sequence[str], lookup_key: str | Sequence[str],
+              id_col: str, out: str | None = None, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+              side: DataFrame | None = None, store: bool = True) -> DataFrame:
+    """Left-join an id by exact equality; NULL or unknown keys keep their row with a NULL id.
+
+    ``side`` may pass a side already prepared by :func:`lookup_side` to reuse it.
+    """
+    lkeys = [left_key] if isinstance(left_key, str) else list(left_key)
+    out = out or id_col
+    tmp = [f"__lk{i}" for i in range(len(lkeys))]
+    if side is None:
+        side = lookup_side(lookup, lookup_key, id_col, store, max_broadcast_rows)
+    side = side.withColumnRenamed("__id", f"__id_{out}")
     cond = None
     for lk, t in zip(lkeys, tmp):
         c = left[lk] == side[t]

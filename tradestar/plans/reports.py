@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tradestar.operators.quantiles import exact_median
 from tradestar.plans.star import lookup_side, with_continent, with_direction, with_star_sql
+from tradestar.session import bounded_broadcast
 
 MONEY = "decimal(34,6)"
 
@@ -311,7 +312,7 @@ def unit_value_outliers(stg: DataFrame, factor: float = 10.0, min_items: int = 5
     med = (exact_median(uv, ["hs_code", "measurement_name"], "unit_value")
            .where((F.col("n") >= min_items) & (F.col("median") > 0))
            .select("hs_code", "measurement_name", F.col("median").alias("group_median")))
-    joined = uv.join(lookup_side(med), ["hs_code", "measurement_name"], "inner")
+    joined = uv.join(bounded_broadcast(med), ["hs_code", "measurement_name"], "inner")
     out = joined.where((F.col("unit_value") > factor * F.col("group_median"))
                        | (F.col("unit_value") < F.col("group_median") / factor))
     return out.select("hs_code", "measurement_name", "year", "month_name", "customs_name", "quantity", "usd_fob",

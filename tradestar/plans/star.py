@@ -23,6 +23,7 @@ from tradestar.functions.cleaning import (
     strip_country_prefix,
 )
 from tradestar.operators.dimensions import best_described, lookup_id, numbered_dimension, rank_by_completeness
+from tradestar.operators.dimensions import lookup_side as dim_lookup_side
 from tradestar.session import bounded_broadcast
 
 
@@ -91,10 +92,15 @@ def date_id(stg: DataFrame) -> F.Column:
 
 
 def with_country_ids(stg: DataFrame, countries: DataFrame) -> DataFrame:
-    """Add country_origin_id and country_origin_destination_id by exact name match."""
-    out = lookup_id(stg, countries, "country_origin", "country_name", "country_id", "country_origin_id")
+    """Add country_origin_id and country_origin_destination_id by exact name match.
+
+    The country lookup is a small stored table: it is size-checked once and broadcast
+    for both roles.
+    """
+    side = dim_lookup_side(countries, "country_name", "country_id", store=False)
+    out = lookup_id(stg, countries, "country_origin", "country_name", "country_id", "country_origin_id", side=side)
     return lookup_id(out, countries, "country_origin_destination", "country_name", "country_id",
-                     "country_origin_destination_id")
+                     "country_origin_destination_id", side=side)
 
 
 @dataclass
@@ -146,8 +152,8 @@ def with_direction(df: DataFrame, regimes: DataFrame, name: str = "direction") -
 
 
 def lookup_side(df: DataFrame) -> DataFrame:
-    """A small lookup table, stored and broadcast when its measured size allows."""
-    return bounded_broadcast(df)
+    """A small stored lookup table, broadcast when its measured size allows."""
+    return bounded_broadcast(df, store=False)
 
 
 def with_continent(df: DataFrame, countries: DataFrame, id_col: str = "country_origin_id") -> DataFrame:

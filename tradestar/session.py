@@ -67,13 +67,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Materialize a lookup side and broadcast it only if its row count is within ``max_rows``.
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, store: bool = True) -> DataFrame:
+    """Broadcast a lookup side only if its measured row count is within ``max_rows``.
 
-    The side is checkpointed first, so its size is a measured fact rather than an
-    estimate, and the later join reads the stored rows instead of recomputing them.
-    Above the bound the side is returned as is and joined by shuffle.
+    With ``store`` the side is checkpointed first, so the count is of the stored rows and
+    the later join reads them instead of recomputing the side (for sides derived from
+    large inputs, such as dimensions).  Without it, the side is counted as it is (for
+    small stored lookup tables).  Above the bound the side is joined by shuffle.
     """
-    stored = materialize(df)
-    n = stored.limit(max_rows + 1).count()
-    return F.broadcast(stored) if n <= max_rows else stored
+    side = materialize(df) if store else df
+    n = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if n <= max_rows else side
