@@ -89,25 +89,25 @@ def load_extract_lines(lines: DataFrame, raw_dir: str, archive_dir: str, report_
     loaded period read back from the raw table.  Returns the loaded rows as stored.
     """
     spark = lines.sparkSession
-    report = ex.file_report(lines).withColumn("period", ex.file_period("file_name"))
-    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period")
-     .parquet(report_dir))
-    rows = ex.loaded_rows(lines)
-    replace_periods(rows, raw_dir)
-    periods = [r.period for r in report.select("period").distinct().collect() if r.period is not None]
+    with ex.ParsedExtracts(lines) as parsed:
+        report = parsed.report().withColumn("period", ex.file_period("file_name"))
+        (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period")
+         .parquet(report_dir))
+        replace_periods(parsed.rows(), raw_dir)
+    stored_report = spark.read.parquet(report_dir)
+    names = lines.select("file_name").distinct()
+    report = stored_report.join(names, "file_name", "left_semi")
+    status = report.select("period", "file_name", "loaded").collect()
+    periods = sorted({r.period for r in status if r.period is not None})
+    for r in status:
+        if not r.loaded:
+            log.warning("extract %s exceeds the bad-record budget and was not loaded", r.file_name)
     stored = read_raw(spark, raw_dir)
     if periods:
         loaded = stored.where(F.col("load_period").isin(periods))
         write_archive(loaded, archive_dir)
-        for p in periods:
-            bad = report.where((F.col("period") == F.lit(p)) & ~F.col("loaded")).select("file_name").collect()
-            for r in bad:
-                log.warning("extract %s exceeds the bad-record budget and was not loaded", r.file_name)
     else:
         loaded = stored.where(F.lit(False))
-    report = spark.read.parquet(report_dir)
-    if periods:
-        report = report.where(F.col("period").isin(periods))
     return LoadResult(loaded, report)
 
 

@@ -137,9 +137,10 @@ def classify_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK) -> DataFr
     return df.withColumn("is_start", ~F.col("in_quote") & (F.col("line") != "") & (F.col("line_no") > 1))
 
 
-def extract_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK) -> DataFrame:
+def extract_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK,
+                    classified: DataFrame | None = None) -> DataFrame:
     """One row per data record: ``(file_name, line_no, text)``; line_no is where it starts."""
-    df = classify_lines(lines, block_lines)
+    df = classified if classified is not None else classify_lines(lines, block_lines)
     single = (df.where(F.col("is_start") & ~F.col("open_end"))
               .select("file_name", "line_no", F.col("line").alias("text")))
     multi = df.where((F.col("is_start") & F.col("open_end")) | F.col("in_quote"))
@@ -152,10 +153,10 @@ def extract_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK) -> DataF
     return single.unionByName(joined)
 
 
-def _parsed(lines: DataFrame, block_lines: int) -> DataFrame:
+def _parsed(lines: DataFrame, block_lines: int, classified: DataFrame | None = None) -> DataFrame:
     """Records joined to their file's header, with field counts."""
     heads = bounded_broadcast(extract_headers(lines).select("file_name", "names", "h"))
-    recs = extract_records(lines, block_lines).withColumn("fields", split_fields("text"))
+    recs = extract_records(lines, block_lines, classified).withColumn("fields", split_fields("text"))
     return recs.join(heads, "file_name").withColumn("n", F.size("fields"))
 
 
@@ -180,13 +181,14 @@ def _position(names: Column, column: str) -> Column:
     return pos
 
 
-def bound_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK) -> DataFrame:
+def bound_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK,
+                  classified: DataFrame | None = None) -> DataFrame:
     """Kept records with null tokens applied and each raw column's text bound by header name.
 
     Adds one text column per raw column (``t_<name>``), the typed values, ``bad`` (a
     non-NULL integer or amount field failed to parse) and the record's field count.
     """
-    p = _parsed(lines, block_lines)
+    p = _parsed(lines, block_lines, classified)
     p = p.withColumn("dropped", F.col("n") > F.col("h")).withColumn("fields", null_tokens_in_array("fields"))
     texts = []
     for name in RAW_SOURCE_COLUMNS:
@@ -225,13 +227,13 @@ def parse_amounts(lines: DataFrame, block_lines: int = DEFAULT_BLOCK) -> DataFra
     return x.select("file_name", "line_no", "column_name", "text", v.alias("value"), v.isNotNull().alias("ok"))
 
 
-def file_report(lines: DataFrame, block_lines: int = DEFAULT_BLOCK,
-                budget: int = BAD_RECORD_BUDGET) -> DataFrame:
+def file_report(lines: DataFrame, block_lines: int = DEFAULT_BLOCK, budget: int = BAD_RECORD_BUDGET,
+                classified: DataFrame | None = None, bound: DataFrame | None = None) -> DataFrame:
     """Per file: every line accounted for, and whether the file passes the bad-record budget."""
-    cl = classify_lines(lines, block_lines)
+    cl = classified if classified is not None else classify_lines(lines, block_lines)
     per_line = cl.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"),
                                            F.count_if("is_blank").alias("n_blank"))
-    b = bound_records(lines, block_lines)
+    b = bound if bound is not None else bound_records(lines, block_lines, cl)
     per_rec = b.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_if("dropped").alias("n_dropped_long"),
@@ -256,9 +258,9 @@ def load_error_budget(lines: DataFrame, block_lines: int = DEFAULT_BLOCK,
 
 
 def loaded_rows(lines: DataFrame, block_lines: int = DEFAULT_BLOCK, budget: int = BAD_RECORD_BUDGET,
-                with_source: bool = False) -> DataFrame:
+                with_source: bool = False, bound: DataFrame | None = None) -> DataFrame:
     """Typed raw rows of every file that passes the budget, with load_period from the file name."""
-    b = bound_records(lines, block_lines)
+    b = bound if bound is not None else bound_records(lines, block_lines)
     budget_ok = (b.groupBy("file_name").agg(F.count_if("bad").alias("n_bad"))
                  .where(F.col("n_bad") <= budget).select("file_name"))
     kept = b.where(~F.col("dropped") & ~F.col("bad")).join(bounded_broadcast(budget_ok), "file_name", "left_semi")
@@ -283,3 +285,31 @@ def files_of_period(lines: DataFrame, period: str) -> DataFrame:
 
     year, month = period[:4], int(period[5:7])
     return lines.where(F.col("file_name").contains(f"_{year}_{MONTH_NAMES[month - 1]}_"))
+
+
+class ParsedExtracts:
+    """Landed lines parsed once and kept (memory, spilling to disk) while a load uses them.
+
+    A lost executor's blocks are recomputed from the lines, so this is a cache, not a
+    lineage cut.  Use as a context manager so the cache is released after the load.
+    """
+
+    def __init__(self, lines: DataFrame, block_lines: int = DEFAULT_BLOCK):
+        from pyspark import StorageLevel
+
+        self.lines = lines
+        self.classified = classify_lines(lines, block_lines).persist(StorageLevel.MEMORY_AND_DISK)
+        self.bound = bound_records(lines, block_lines, self.classified).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def report(self, budget: int = BAD_RECORD_BUDGET) -> DataFrame:
+        return file_report(self.lines, budget=budget, classified=self.classified, bound=self.bound)
+
+    def rows(self, budget: int = BAD_RECORD_BUDGET, with_source: bool = False) -> DataFrame:
+        return loaded_rows(self.lines, budget=budget, with_source=with_source, bound=self.bound)
+
+    def __enter__(self) -> "ParsedExtracts":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.bound.unpersist()
+        self.classified.unpersist()
