@@ -6,7 +6,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from tests import extract_reference as ref
+from tests import extract_bruteforce as ref
 from tests.conftest import data_dir
 from tradestar.sources import extracts as ex
 

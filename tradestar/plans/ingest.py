@@ -189,8 +189,8 @@ def checked_publish(raw: DataFrame, countries: DataFrame, warehouse_dir: str,
     spark = raw.sparkSession
     build_dir = f"{warehouse_dir}/builds/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     models = build_star(raw, countries, build_dir)
-    quality_report(models).write.mode("overwrite").parquet(f"{build_dir}/_checks_report")
-    report = spark.read.parquet(f"{build_dir}/_checks_report")
+    quality_report(models).write.mode("overwrite").parquet(f"{build_dir}/_check_report")
+    report = spark.read.parquet(f"{build_dir}/_check_report")
     failures = failed_checks(report)
     if failures:
         log.error("star build %s failed %d checks and was not published: %s", build_dir, len(failures), failures)
