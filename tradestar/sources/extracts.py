@@ -15,7 +15,7 @@ and a file with more than the budget of bad records loads nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradestar.customs import (
@@ -36,7 +36,7 @@ from tradestar.functions.cleaning import (
     parse_decimal_comma,
     parse_integer,
 )
-from tradestar.operators.scans import DEFAULT_BLOCK, blocked_running
+from tradestar.operators.scans import DEFAULT_BLOCK
 from tradestar.session import bounded_broadcast
 
 # One CSV field after a separator: a quoted field ("" escapes a quote) or an unquoted run.
@@ -120,21 +120,45 @@ def _alias_expr(name: Column) -> Column:
 
 # ---------------------------------------------------------------- records
 def classify_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK) -> DataFrame:
-    """Every physical line with its quote state: whether it starts or ends inside quotes.
+    """Every physical line with its quote state and the line its record starts on.
 
     Adds ``in_quote`` (starts inside a quoted field), ``open_end`` (ends inside one),
-    ``is_blank`` (empty and outside quotes) and ``is_start`` (a data record starts here).
+    ``is_blank`` (empty and outside quotes), ``is_start`` (a data record starts here) and
+    ``rec`` (the start line of the record the line belongs to).
+
+    One window pass per (file, block) computes running quote counts and, because the
+    parity entering the block is not known yet, the last possible record start for both
+    parities.  A small per-block table then carries the parity and the last start across
+    blocks, and is joined back; the lines are shuffled once.
     """
     text = F.when((F.col("line_no") == 1) & F.col("line").startswith(BOM), F.expr("substring(line, 2)")) \
         .otherwise(F.col("line"))
     df = lines.select("file_name", "line_no", text.alias("line"),
                       F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long").alias("blk"))
     df = df.withColumn("q", F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit(""))))
-    df = blocked_running(df, "file_name", "line_no", "blk", F.col("q"), "sum", "q_end")
-    df = (df.withColumn("in_quote", ((F.col("q_end") - F.col("q")) % 2) == 1)
-          .withColumn("open_end", (F.col("q_end") % 2) == 1))
+    run = (Window.partitionBy("file_name", "blk").orderBy("line_no")
+           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    df = df.withColumn("q_in", F.sum("q").over(run))
+    local = (F.col("q_in") - F.col("q")) % 2
+    data = (F.col("line") != "") & (F.col("line_no") > 1)
+    df = (df.withColumn("s0", F.max(F.when((local == 0) & data, F.col("line_no"))).over(run))
+          .withColumn("s1", F.max(F.when((local == 1) & data, F.col("line_no"))).over(run)))
+    blocks = df.groupBy("file_name", "blk").agg(F.sum("q").alias("bq"), F.max("s0").alias("b0"),
+                                                F.max("s1").alias("b1"))
+    before = Window.partitionBy("file_name").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("carry", (F.coalesce(F.sum("bq").over(before), F.lit(0)) % 2).cast("int"))
+    blocks = blocks.withColumn("blast", F.when(F.col("carry") == 0, F.col("b0")).otherwise(F.col("b1")))
+    blocks = blocks.select(F.col("file_name").alias("__f"), F.col("blk").alias("__b"), "carry",
+                           F.max("blast").over(before).alias("prev_start"))
+    df = df.join(blocks, (df["file_name"] == blocks["__f"]) & (df["blk"] == blocks["__b"]), "left") \
+        .drop("__f", "__b")
+    carry = F.coalesce(F.col("carry"), F.lit(0))
+    df = (df.withColumn("in_quote", ((local + carry) % 2) == 1)
+          .withColumn("open_end", ((F.col("q_in") % 2 + carry) % 2) == 1))
     df = df.withColumn("is_blank", ~F.col("in_quote") & (F.col("line") == ""))
-    return df.withColumn("is_start", ~F.col("in_quote") & (F.col("line") != "") & (F.col("line_no") > 1))
+    df = df.withColumn("is_start", ~F.col("in_quote") & data)
+    rec = F.coalesce(F.when(carry == 0, F.col("s0")).otherwise(F.col("s1")), F.col("prev_start"))
+    return df.withColumn("rec", rec).drop("s0", "s1", "carry", "prev_start", "q_in")
 
 
 def extract_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK,
@@ -143,11 +167,8 @@ def extract_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK,
     df = classified if classified is not None else classify_lines(lines, block_lines)
     single = (df.where(F.col("is_start") & ~F.col("open_end"))
               .select("file_name", "line_no", F.col("line").alias("text")))
-    multi = df.where((F.col("is_start") & F.col("open_end")) | F.col("in_quote"))
-    multi = blocked_running(multi, "file_name", "line_no", "blk",
-                            F.when(F.col("is_start"), F.col("line_no")), "max", "rec")
-    joined = (multi.where(F.col("rec").isNotNull())
-              .groupBy("file_name", F.col("rec").alias("line_no"))
+    multi = df.where(((F.col("is_start") & F.col("open_end")) | F.col("in_quote")) & F.col("rec").isNotNull())
+    joined = (multi.groupBy("file_name", F.col("rec").alias("line_no"))
               .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
               .select("file_name", "line_no", F.array_join(F.col("parts.line"), "\n").alias("text")))
     return single.unionByName(joined)
@@ -155,7 +176,7 @@ def extract_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK,
 
 def _parsed(lines: DataFrame, block_lines: int, classified: DataFrame | None = None) -> DataFrame:
     """Records joined to their file's header, with field counts."""
-    heads = bounded_broadcast(extract_headers(lines).select("file_name", "names", "h"))
+    heads = bounded_broadcast(extract_headers(lines).select("file_name", "names", "h"), store=False)
     recs = extract_records(lines, block_lines, classified).withColumn("fields", split_fields("text"))
     return recs.join(heads, "file_name").withColumn("n", F.size("fields"))
 
