@@ -18,7 +18,7 @@ def _pairs():
         "rank_by_completeness": (jobs.rank_by_completeness_job, star.with_star_sql(star.RANK_BY_COMPLETENESS_SQL)),
         "fact_trade": (jobs.fact_trade_job, star.with_star_sql("SELECT * FROM fact_trade")),
     }
-    for mod in (reports, audits):
+    for mod in (reports, audits, jobs):
         for name in dir(mod):
             if name.endswith("_SQL") and not name.startswith("_"):
                 q = name[:-4].lower()

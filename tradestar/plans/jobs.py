@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradestar.customs import DECLARED_CHECKS, RAW_SOURCE_FIELDS, STAGING_RENAMES
 from tradestar.functions import cleaning as fx
 from tradestar.operators import quality
 from tradestar.plans import audits, reports, star
@@ -441,3 +442,284 @@ def unit_value_anomaly_model_job(spark: SparkSession, base_dir: str) -> DataFram
     from tradestar.plans import analytics
 
     return analytics.unit_value_anomaly_model(staging_rows(spark, base_dir))
+
+
+# ---------------------------------------------------------------- single operators of the star, one query each
+def project_rename_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw columns renamed to their staging names; unlisted columns are discarded."""
+    return star.project_rename(raw_table(spark, base_dir))
+
+
+def distinct_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct staging customs offices (NULL counted as a value)."""
+    from tradestar.operators.dimensions import distinct_values
+
+    return distinct_values(staging_rows(spark, base_dir), "customs_name")
+
+
+def distinct_tuples_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct staging (year, month_name) pairs with the computed month number."""
+    from tradestar.operators.dimensions import distinct_tuples
+
+    return distinct_tuples(staging_rows(spark, base_dir),
+                           ["year", "month_name", fx.month_name_to_number("month_name").alias("month_number")])
+
+
+def surrogate_key_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct tariff codes numbered 1..n in ascending order, NULL first."""
+    from tradestar.operators.dimensions import distinct_values, surrogate_key
+
+    return surrogate_key(distinct_values(staging_rows(spark, base_dir), "hs_code"), "hs_code", "hs_code_id")
+
+
+def sort_dimension_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customs dimension ordered by name, NULL first."""
+    from tradestar.operators.dimensions import sort_dimension
+
+    return sort_dimension(star.dim_customs(staging_rows(spark, base_dir)), "customs_name")
+
+
+def filter_first_rank_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows ranked first by completeness within each tariff code."""
+    from tradestar.operators.dimensions import filter_first_rank
+
+    return filter_first_rank(star.ranked_hs_rows(staging_rows(spark, base_dir)))
+
+
+def _lookup_job(spark: SparkSession, base_dir: str, key: str, dim_name: str, id_col: str) -> DataFrame:
+    from tradestar.operators.dimensions import lookup_id
+
+    stg = staging_rows(spark, base_dir).select(key)
+    dim = getattr(star, dim_name)(staging_rows(spark, base_dir))
+    return lookup_id(stg, dim, key, key, id_col)
+
+
+def join_customs_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each staging row's office with its customs_id (NULL for a NULL office)."""
+    return _lookup_job(spark, base_dir, "customs_name", "dim_customs", "customs_id")
+
+
+def join_transport_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each staging row's imputed transport mode with its transport_id."""
+    return _lookup_job(spark, base_dir, "transport_type", "dim_transports", "transport_id")
+
+
+def join_measurement_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each staging row's recoded unit with its measurement_id."""
+    return _lookup_job(spark, base_dir, "measurement_name", "dim_measurements", "measurement_id")
+
+
+def join_origin_country_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each staging row's cleaned country of origin with its country id."""
+    from tradestar.operators.dimensions import lookup_id
+
+    stg = staging_rows(spark, base_dir).select("country_origin")
+    return lookup_id(stg, countries_table(spark, base_dir), "country_origin", "country_name", "country_id",
+                     "country_origin_id", store=False)
+
+
+def join_counterpart_country_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each staging row's cleaned counterpart country with its country id."""
+    from tradestar.operators.dimensions import lookup_id
+
+    stg = staging_rows(spark, base_dir).select("country_origin_destination")
+    return lookup_id(stg, countries_table(spark, base_dir), "country_origin_destination", "country_name",
+                     "country_id", "country_origin_destination_id", store=False)
+
+
+def join_regime_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each staging row's regime code with the regime lookup's direction and description."""
+    stg = staging_rows(spark, base_dir).select("operation_id")
+    side = star.lookup_side(regimes_table(spark, base_dir).groupBy("operation_id").agg(
+        F.min("operation").alias("regime_operation"), F.min("regime").alias("regime_description"))
+        .withColumnRenamed("operation_id", "__op"))
+    return stg.join(side, stg["operation_id"] == side["__op"], "left").drop("__op")
+
+
+def join_hs_code_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each staging row matched to the tariff dimension, taking the code from the dimension's side."""
+    stg = staging_rows(spark, base_dir)
+    dim = star.dim_hs_code(stg).select(F.col("hs_code").alias("dim_hs_code"), F.col("rubro").alias("dim_rubro"))
+    from tradestar.session import bounded_broadcast
+
+    side = bounded_broadcast(dim)
+    out = stg.select(F.col("hs_code").alias("staging_hs_code")).join(
+        side, F.col("staging_hs_code") == side["dim_hs_code"], "left")
+    return out.select(F.col("dim_hs_code").alias("hs_code"), "dim_rubro")
+
+
+def join_date_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each staging row's (year, month_name) with the date id from the dates dimension."""
+    from tradestar.operators.dimensions import lookup_id
+
+    stg = staging_rows(spark, base_dir)
+    return lookup_id(stg.select("year", "month_name"), star.dim_dates(stg), ["year", "month_name"],
+                     ["year", "month_name"], "date_id")
+
+
+def materialize_view_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staging published as the named view ``staging`` and read back by name."""
+    from tradestar.sources.storage import materialize_view
+
+    return materialize_view(staging_rows(spark, base_dir), "staging")
+
+
+def materialize_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact stored as a Parquet table (rebuilt in full) and read back."""
+    from tradestar.session import scratch_dir
+    from tradestar.sources.storage import materialize_table
+
+    return materialize_table(fact_trade_job(spark, base_dir), scratch_dir(spark, "fact-table"))
+
+
+def pipeline_end_to_end_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole flow for every landed month: load, archive, rebuild, check, publish if clean."""
+    from tradestar.plans import ingest
+    from tradestar.session import scratch_dir
+
+    work = scratch_dir(spark, "end-to-end")
+    lines = extract_lines_table(spark, base_dir)
+    loaded = ingest.load_extract_lines(lines, f"{work}/raw", f"{work}/archive", f"{work}/reports").rows
+    base = raw_table(spark, base_dir)
+    periods = loaded.select("load_period").distinct()
+    raw = base.join(periods, "load_period", "left_anti").select(*base.columns).unionByName(
+        loaded.select(*base.columns))
+    report, _ = ingest.checked_publish(raw, countries_table(spark, base_dir), f"{work}/warehouse",
+                                       raise_on_failure=False)
+    return report
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) of the jobs above
+_MONTH_CASE = """CASE {c} WHEN 'ENERO' THEN 1 WHEN 'FEBRERO' THEN 2 WHEN 'MARZO' THEN 3 WHEN 'ABRIL' THEN 4
+  WHEN 'MAYO' THEN 5 WHEN 'JUNIO' THEN 6 WHEN 'JULIO' THEN 7 WHEN 'AGOSTO' THEN 8 WHEN 'SEPTIEMBRE' THEN 9
+  WHEN 'OCTUBRE' THEN 10 WHEN 'NOVIEMBRE' THEN 11 WHEN 'DICIEMBRE' THEN 12 END"""
+_RAW_COLS = ", ".join(["load_period"] + [n for n, _ in RAW_SOURCE_FIELDS])
+_COUNTRY_BY_NAME = "(SELECT country_name, min(country_id) AS country_id FROM countries GROUP BY 1)"
+
+SCAN_RAW_TABLE_SQL = f"SELECT {_RAW_COLS} FROM raw_records"
+PERIOD_LABELS_SQL = """SELECT load_period, strftime(load_period, '%Y') AS year,
+  ['ENERO', 'FEBRERO', 'MARZO', 'ABRIL', 'MAYO', 'JUNIO', 'JULIO', 'AGOSTO', 'SEPTIEMBRE', 'OCTUBRE', 'NOVIEMBRE',
+   'DICIEMBRE'][month(load_period)] AS month_name
+FROM (SELECT DISTINCT load_period FROM raw_records)"""
+MONTH_NAME_TO_NUMBER_SQL = f"""SELECT mes, CAST({_MONTH_CASE.format(c='mes')} AS BIGINT) AS month_number
+FROM (SELECT DISTINCT mes FROM raw_records)"""
+MONTH_START_DATE_SQL = f"""SELECT anio, mes, make_date(anio, {_MONTH_CASE.format(c='mes')}, 1) AS month_start
+FROM (SELECT DISTINCT anio, mes FROM raw_records)"""
+STRIP_COUNTRY_PREFIX_SQL = r"""SELECT raw_value, regexp_replace(regexp_replace(raw_value, '^[A-Z]{2} - ', ''),
+  '^[\s\x{0B}\x{85}\pZ]+|[\s\x{0B}\x{85}\pZ]+$', '', 'g') AS cleaned
+FROM (SELECT pais_origen AS raw_value FROM raw_records UNION SELECT pais_procedenciadestino FROM raw_records)"""
+IMPUTE_TRANSPORT_SQL = """SELECT medio_transporte, aduana, pais_origen, pais_procedenciadestino,
+  COALESCE(medio_transporte, CASE
+    WHEN aduana IN ('AEROP. PETTIROSSI', 'AEROPUERTO GUARANI') THEN 'AVION'
+    WHEN aduana = 'CIUDAD DEL ESTE' AND (pais_origen = 'BRASIL' OR pais_procedenciadestino = 'BRASIL') THEN 'CAMION'
+    WHEN aduana IN ('CAMPESTRE S.A.', 'INFANTE RIVAROLA', 'JOSE FALCON', 'MARISCAL ESTIGARRIBIA',
+                    'PEDRO JUAN CABALLERO', 'PUERTO SECO BOREAL') THEN 'CAMION' END) AS transport_type
+FROM (SELECT DISTINCT medio_transporte, aduana, pais_origen, pais_procedenciadestino FROM raw_records)"""
+RECODE_UNIT_SQL = """SELECT unidad_medida_estadistica, CASE WHEN unidad_medida_estadistica = 'KG.BRUTO' THEN 'KILOGRAMO'
+  ELSE unidad_medida_estadistica END AS measurement_name FROM (SELECT DISTINCT unidad_medida_estadistica FROM raw_records)"""
+COALESCE_BRAND_SQL = """SELECT marca_item, marca_subitem, upper(coalesce(marca_item, marca_subitem)) AS brand
+FROM (SELECT DISTINCT marca_item, marca_subitem FROM raw_records)"""
+
+STAR_SCHEMA_BUILD_SQL = star.with_star_sql("SELECT * FROM fact_trade")
+MATERIALIZE_TABLE_SQL = STAR_SCHEMA_BUILD_SQL
+MATERIALIZE_VIEW_SQL = star.with_star_sql("SELECT * FROM staging")
+PROJECT_RENAME_SQL = "SELECT " + ", ".join(
+    f"{src} AS {dst}" for src, dst in STAGING_RENAMES.items()
+) + " FROM raw_records"
+DISTINCT_VALUES_SQL = star.with_star_sql("SELECT DISTINCT customs_name FROM staging")
+DISTINCT_TUPLES_SQL = star.with_star_sql(
+    f"SELECT DISTINCT year, month_name, CAST({_MONTH_CASE.format(c='month_name')} AS BIGINT) AS month_number "
+    "FROM staging")
+SURROGATE_KEY_SQL = star.with_star_sql("""SELECT CAST(row_number() OVER (ORDER BY hs_code ASC NULLS FIRST) AS BIGINT)
+  AS hs_code_id, hs_code FROM (SELECT DISTINCT hs_code FROM staging)""")
+SORT_DIMENSION_SQL = star.with_star_sql("SELECT * FROM dim_customs")
+FILTER_FIRST_RANK_SQL = star.with_star_sql(f"SELECT * FROM ({star.RANK_BY_COMPLETENESS_SQL}) WHERE row_rank = 1")
+JOIN_CUSTOMS_SQL = star.with_star_sql("""SELECT s.customs_name, d.customs_id FROM staging s
+LEFT JOIN dim_customs d ON s.customs_name = d.customs_name""")
+JOIN_TRANSPORT_SQL = star.with_star_sql("""SELECT s.transport_type, d.transport_id FROM staging s
+LEFT JOIN dim_transports d ON s.transport_type = d.transport_type""")
+JOIN_MEASUREMENT_SQL = star.with_star_sql("""SELECT s.measurement_name, d.measurement_id FROM staging s
+LEFT JOIN dim_measurements d ON s.measurement_name = d.measurement_name""")
+JOIN_ORIGIN_COUNTRY_SQL = star.with_star_sql(f"""SELECT s.country_origin, c.country_id AS country_origin_id
+FROM staging s LEFT JOIN {_COUNTRY_BY_NAME} c ON s.country_origin = c.country_name""")
+JOIN_COUNTERPART_COUNTRY_SQL = star.with_star_sql(f"""SELECT s.country_origin_destination,
+  c.country_id AS country_origin_destination_id
+FROM staging s LEFT JOIN {_COUNTRY_BY_NAME} c ON s.country_origin_destination = c.country_name""")
+JOIN_REGIME_SQL = star.with_star_sql("""SELECT s.operation_id, r.operation AS regime_operation,
+  r.regime AS regime_description FROM staging s LEFT JOIN customs_regimes r ON s.operation_id = r.operation_id""")
+JOIN_HS_CODE_SQL = star.with_star_sql("""SELECT h.hs_code, h.rubro AS dim_rubro FROM staging s
+LEFT JOIN dim_hs_code h ON s.hs_code = h.hs_code""")
+JOIN_DATE_SQL = star.with_star_sql("""SELECT s.year, s.month_name, d.date_id FROM staging s
+LEFT JOIN dim_dates d ON s.year = d.year AND s.month_name = d.month_name""")
+
+CHECK_NOT_NULL_SQL = star.with_star_sql("\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {m}"
+    for m, c, k, _ in DECLARED_CHECKS if k == "not_null"))
+CHECK_UNIQUE_SQL = star.with_star_sql("""SELECT hs_code AS value, count(*) AS n_records FROM staging
+WHERE hs_code IS NOT NULL GROUP BY 1 HAVING count(*) > 1""")
+CHECK_ACCEPTED_VALUES_SQL = star.with_star_sql("""SELECT 'channel' AS column_name, channel AS value, count(*) AS n_records
+FROM fact_trade WHERE channel IS NOT NULL AND channel NOT IN ('V', 'N', 'R') GROUP BY 2
+UNION ALL SELECT 'usage', usage, count(*) FROM fact_trade
+WHERE usage IS NOT NULL AND usage NOT IN ('NUEVO', 'USADO') GROUP BY 2""")
+
+
+def _quality_report_sql() -> str:
+    parts = []
+    for m, c, k, values in DECLARED_CHECKS:
+        if k == "not_null":
+            parts.append(f"SELECT '{m}' AS model, '{c}' AS column_name, 'not_null' AS check_name, "
+                         f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {m}")
+        elif k == "unique":
+            parts.append(f"SELECT '{m}', '{c}', 'unique', count(*) FROM (SELECT {c} FROM {m} WHERE {c} IS NOT NULL "
+                         f"GROUP BY 1 HAVING count(*) > 1)")
+        else:
+            listed = ", ".join(f"'{v}'" for v in values)
+            parts.append(f"SELECT '{m}', '{c}', 'accepted_values', count(DISTINCT {c}) FROM {m} "
+                         f"WHERE {c} IS NOT NULL AND {c} NOT IN ({listed})")
+    return star.with_star_sql("\nUNION ALL\n".join(parts))
+
+
+QUALITY_REPORT_SQL = _quality_report_sql()
+
+RAW_FACT_RECONCILIATION_SQL = star.with_star_sql("\nUNION ALL\n".join(
+    f"""SELECT '{m}' AS measure, CAST(r AS DECIMAL(38,6)) AS raw_total, CAST(s AS DECIMAL(38,6)) AS staging_total,
+  CAST(f AS DECIMAL(38,6)) AS fact_total, r IS NOT DISTINCT FROM s AND s IS NOT DISTINCT FROM f AS balanced
+FROM (SELECT {ra} AS r FROM raw_records), (SELECT {sa} AS s FROM staging), (SELECT {sa} AS f FROM fact_trade)"""
+    for m, ra, sa in [("rows", "count(*)", "count(*)"),
+                      ("cantidad_estadistica", "sum(cantidad_estadistica)", "sum(quantity)"),
+                      ("fob_dolar", "sum(fob_dolar)", "sum(usd_fob)"),
+                      ("flete_dolar", "sum(flete_dolar)", "sum(usd_freight)"),
+                      ("seguro_dolar", "sum(seguro_dolar)", "sum(usd_insurance)"),
+                      ("imponible_dolar", "sum(imponible_dolar)", "sum(usd_totals)")]))
+
+SINK_CSV_ARCHIVE_SQL = "SELECT " + ", ".join(
+    f"nullif({n}, '') AS {n}" if t.simpleString() == "string" else n
+    for n, t in RAW_SOURCE_FIELDS
+) + " FROM raw_records WHERE load_period = DATE '2023-06-01'"
+HEAVY_HITTER_HS_CODES_SQL = """SELECT posicion AS hs_code, count(*) / (SELECT count(*) FROM raw_records) AS est_share
+FROM raw_records WHERE posicion IS NOT NULL GROUP BY 1 HAVING count(*) / (SELECT count(*) FROM raw_records) >= 0.01"""
+PERIOD_MANIFEST_SQL = """SELECT CAST(d AS DATE) AS load_period,
+  strftime(d, '%Y') || '/' || m || '/' || strftime(d, '%Y') || '_' || m || '.csv' AS url,
+  'raw/import-export_' || strftime(d, '%Y') || '_' || m || '.csv' AS archive_path
+FROM (SELECT d, ['ENERO', 'FEBRERO', 'MARZO', 'ABRIL', 'MAYO', 'JUNIO', 'JULIO', 'AGOSTO', 'SEPTIEMBRE', 'OCTUBRE',
+                 'NOVIEMBRE', 'DICIEMBRE'][month(d)] AS m
+      FROM generate_series((SELECT min(load_period) FROM raw_records), (SELECT max(load_period) FROM raw_records),
+                           INTERVAL 1 MONTH) AS t(d))"""
+FILE_LANDING_LAG_SQL = f"""SELECT file_name, period, landed_at,
+  (epoch(landed_at) - epoch(CAST(period + INTERVAL 1 MONTH AS TIMESTAMP))) / 86400.0 AS lag_days,
+  (epoch(landed_at) - epoch(CAST(period + INTERVAL 1 MONTH AS TIMESTAMP))) / 86400.0 > 31 AS late, n_lines
+FROM (SELECT file_name, min(landed_at) AS landed_at, count(*) AS n_lines,
+        make_date(CAST(regexp_extract(file_name, '_(\\d{{4}})_([A-Z]+)_', 1) AS BIGINT),
+                  {_MONTH_CASE.format(c="regexp_extract(file_name, '_(\\d{4})_([A-Z]+)_', 2)")}, 1) AS period
+      FROM extract_lines GROUP BY 1)"""
+NORMALIZE_HEADERS_SQL = r"""SELECT file_name, CAST(i AS INTEGER) AS position, raw[i] AS header,
+  regexp_replace(regexp_replace(lower(trim(bare[i])), '[^\pL\pN_\s]', '', 'g'), '\s+', '_', 'g') AS column_name
+FROM (SELECT file_name, string_split(line, ',') AS raw,
+        string_split(regexp_replace(line, '^\x{FEFF}', ''), ',') AS bare,
+        generate_series(1, len(string_split(line, ','))) AS idx
+      FROM extract_lines WHERE line_no = 1), unnest(idx) AS t(i)"""
+DROP_OPTIONAL_COLUMNS_SQL = r"""SELECT file_name, list_filter(list_transform(
+    string_split(regexp_replace(line, '^\x{FEFF}', ''), ','),
+    lambda h: regexp_replace(regexp_replace(lower(trim(h)), '[^\pL\pN_\s]', '', 'g'), '\s+', '_', 'g')),
+  lambda n: n NOT IN ('oficializacion', 'cancelacion')) AS columns
+FROM extract_lines WHERE line_no = 1"""

@@ -50,6 +50,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage (for example HDFS or an "
+                             "object store); tables written between stages and stream state live there")
         configured = tempfile.mkdtemp(prefix="tradestar-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
