@@ -130,10 +130,9 @@ def lookup_id(left: DataFrame, lookup: DataFrame, left_key: str | Sequence[str],
     tmp = [f"__lk{i}" for i in range(len(lkeys))]
     if side is None:
         side = lookup_side(lookup, lookup_key, id_col, store, max_broadcast_rows)
-    side = side.withColumnRenamed("__id", f"__id_{out}")
     cond = None
     for lk, t in zip(lkeys, tmp):
         c = left[lk] == side[t]
         cond = c if cond is None else cond & c
     joined = left.join(side, cond, "left")
-    return joined.drop(*tmp).withColumnRenamed(f"__id_{out}", out)
+    return joined.drop(*tmp).withColumnRenamed("__id", out)

@@ -52,21 +52,33 @@ def quality_report(models: Mapping[str, DataFrame],
     """Run every declared check; one row per check with its failure count (0 passes).
 
     not_null counts NULL rows; unique counts distinct non-NULL values occurring more
-    than once; accepted_values counts distinct non-NULL offending values.
+    than once; accepted_values counts distinct non-NULL offending values.  Each model is
+    read once for all of its not-null and accepted-value checks (one aggregation), and
+    once more per unique check (a grouped count).
     """
     parts = []
-    nn = not_null_counts(models, checks).withColumn("check_name", F.lit("not_null"))
-    parts.append(nn.select("model", "column_name", "check_name", "failures"))
-    for model, column, check, values in checks:
-        if check == "unique":
-            bad = check_unique(models[model], column)
-        elif check == "accepted_values":
-            bad = check_accepted_values(models[model], column, values or ())
-        else:
-            continue
-        parts.append(bad.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-            F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"),
-            "failures"))
+    for model in dict.fromkeys(m for m, _, _, _ in checks):
+        row_checks = [(c, k, v) for m, c, k, v in checks if m == model and k in ("not_null", "accepted_values")]
+        if row_checks:
+            aggs = []
+            for i, (column, check, values) in enumerate(row_checks):
+                col = F.col(column)
+                if check == "not_null":
+                    aggs.append(F.count_if(col.isNull()).cast("bigint").alias(f"c{i}"))
+                else:
+                    bad = F.when(col.isNotNull() & ~col.isin(list(values or ())), col)
+                    aggs.append(F.countDistinct(bad).cast("bigint").alias(f"c{i}"))
+            one = models[model].agg(*aggs)
+            parts.append(one.select(F.explode(F.array(*[
+                F.struct(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
+                         F.lit(check).alias("check_name"), F.col(f"c{i}").alias("failures"))
+                for i, (column, check, _) in enumerate(row_checks)])).alias("x")).select("x.*"))
+        for m, column, check, _ in checks:
+            if m == model and check == "unique":
+                bad = check_unique(models[model], column)
+                parts.append(bad.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
+                    F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"),
+                    "failures"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

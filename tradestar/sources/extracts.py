@@ -143,8 +143,10 @@ def classify_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK) -> DataFr
     data = (F.col("line") != "") & (F.col("line_no") > 1)
     df = (df.withColumn("s0", F.max(F.when((local == 0) & data, F.col("line_no"))).over(run))
           .withColumn("s1", F.max(F.when((local == 1) & data, F.col("line_no"))).over(run)))
+    # the block table reads the windowed lines with the same columns as the line branch
+    # (``line`` included), so both branches share one shuffle of the lines
     blocks = df.groupBy("file_name", "blk").agg(F.sum("q").alias("bq"), F.max("s0").alias("b0"),
-                                                F.max("s1").alias("b1"))
+                                                F.max("s1").alias("b1"), F.max(F.length("line")).alias("w"))
     before = Window.partitionBy("file_name").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("carry", (F.coalesce(F.sum("bq").over(before), F.lit(0)) % 2).cast("int"))
     blocks = blocks.withColumn("blast", F.when(F.col("carry") == 0, F.col("b0")).otherwise(F.col("b1")))
