@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradestar.customs import FACT_COLUMNS, STAGING_COLUMNS, STAGING_RENAMES
@@ -24,7 +24,7 @@ from tradestar.functions.cleaning import (
 )
 from tradestar.operators.dimensions import best_described, lookup_id, numbered_dimension, rank_by_completeness
 from tradestar.operators.dimensions import lookup_side as dim_lookup_side
-from tradestar.session import bounded_broadcast
+from tradestar.session import bounded_broadcast, materialize
 
 
 def project_rename(raw: DataFrame, mapping: dict[str, str] = STAGING_RENAMES) -> DataFrame:
@@ -112,8 +112,29 @@ class Dimensions:
     hs_code: DataFrame
 
 
+NUMBERED_DIMENSIONS = [("customs", "customs_name", "customs_id"),
+                       ("transports", "transport_type", "transport_id"),
+                       ("measurements", "measurement_name", "measurement_id")]
+
+
+def numbered_dimensions(stg: DataFrame) -> dict[str, DataFrame]:
+    """The office, mode and unit dimensions from one pass over staging.
+
+    The distinct (dimension, name) pairs of all three are found by one aggregation and
+    stored together (they are few); each dimension then numbers its own names.
+    """
+    pairs = F.array(*[F.struct(F.lit(d).alias("dim"), F.col(c).alias("name")) for d, c, _ in NUMBERED_DIMENSIONS])
+    names = materialize(stg.select(F.explode(pairs).alias("p")).select("p.*").distinct())
+    w = Window.partitionBy("dim").orderBy(F.col("name").asc_nulls_first())
+    numbered = names.withColumn("id", F.row_number().over(w).cast("bigint"))
+    return {d: numbered.where(F.col("dim") == d).select(F.col("id").alias(i), F.col("name").alias(c))
+            .orderBy(F.col(c).asc_nulls_first())
+            for d, c, i in NUMBERED_DIMENSIONS}
+
+
 def build_dimensions(stg: DataFrame) -> Dimensions:
-    return Dimensions(dim_customs(stg), dim_transports(stg), dim_measurements(stg), dim_dates(stg),
+    small = numbered_dimensions(stg)
+    return Dimensions(small["customs"], small["transports"], small["measurements"], dim_dates(stg),
                       dim_hs_code(stg))
 
 
@@ -125,9 +146,11 @@ def fact_trade(stg: DataFrame, dims: Dimensions, countries: DataFrame) -> DataFr
     staging side is never shuffled.
     """
     out = stg.withColumn("date_id", date_id(stg))
-    out = lookup_id(out, dims.customs, "customs_name", "customs_name", "customs_id")
-    out = lookup_id(out, dims.transports, "transport_type", "transport_type", "transport_id")
-    out = lookup_id(out, dims.measurements, "measurement_name", "measurement_name", "measurement_id")
+    # the dimensions are read from stored rows (a checkpoint or a written build), so their
+    # sides are only counted before being broadcast
+    out = lookup_id(out, dims.customs, "customs_name", "customs_name", "customs_id", store=False)
+    out = lookup_id(out, dims.transports, "transport_type", "transport_type", "transport_id", store=False)
+    out = lookup_id(out, dims.measurements, "measurement_name", "measurement_name", "measurement_id", store=False)
     out = with_country_ids(out, countries)
     return out.select(*FACT_COLUMNS)
 
