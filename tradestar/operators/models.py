@@ -45,21 +45,54 @@ def fit_mode_model(labeled: DataFrame, label: str = "label", levels: list[list[s
     return tables
 
 
-def apply_mode_model(targets: DataFrame, model: list[DataFrame], min_support: int = 3,
-                     levels: list[list[str]] = MODE_LEVELS) -> DataFrame:
-    """Add ``predicted_mode``: the label of the most specific level with enough support."""
+def attach_levels(targets: DataFrame, model: list[DataFrame], levels: list[list[str]] = MODE_LEVELS) -> DataFrame:
+    """Add each level's majority label and support for the row's feature values."""
     out = targets
     for i, (keys, table) in enumerate(zip(levels, model)):
-        if keys:
-            out = _null_safe_join(out, bounded_broadcast(table), keys)
-        else:
-            out = _overall(out, table, i)
+        out = _null_safe_join(out, bounded_broadcast(table), keys) if keys else _overall(out, table, i)
+    return out
+
+
+def choice(start: int, min_support: int, n_levels: int = len(MODE_LEVELS)) -> Column:
+    """The label of the first level from ``start`` on with enough support (the last level always answers)."""
     pick = None
-    for i in range(len(levels)):
-        ok = F.col(f"support_{i}") >= (min_support if i < len(levels) - 1 else 1)
+    for i in range(start, n_levels):
+        ok = F.col(f"support_{i}") >= (min_support if i < n_levels - 1 else 1)
         pick = F.when(ok, F.col(f"mode_{i}")) if pick is None else pick.when(ok, F.col(f"mode_{i}"))
+    return pick
+
+
+def apply_mode_model(targets: DataFrame, model: list[DataFrame], min_support: int = 3, start: int = 0,
+                     levels: list[list[str]] = MODE_LEVELS) -> DataFrame:
+    """Add ``predicted_mode``: the label of the most specific level (from ``start``) with enough support."""
+    out = attach_levels(targets, model, levels)
     drop = [f"mode_{i}" for i in range(len(levels))] + [f"support_{i}" for i in range(len(levels))]
-    return out.withColumn("predicted_mode", pick).drop(*drop)
+    return out.withColumn("predicted_mode", choice(start, min_support, len(levels))).drop(*drop)
+
+
+OFFICE_LEVEL = 3
+SUPPORTS = (1, 3, 10, 30)
+
+
+def select_back_off(labeled: DataFrame, label: str = "label", margin: float = 0.005,
+                    levels: list[list[str]] = MODE_LEVELS) -> tuple[int, int]:
+    """Choose the first back-off level and support threshold on a validation split of ``labeled``.
+
+    All candidates are scored in one aggregation over the validation rows.  A more
+    specific start than the office level is kept only if it beats the office level by
+    ``margin`` in accuracy, so extra features must earn their place.
+    """
+    fit_part, val_part = split_by_hash(labeled, MODE_FEATURES + [label], 0.75, seed=11)
+    joined = attach_levels(val_part, fit_mode_model(fit_part, label, levels), levels)
+    cands = [(s, m) for s in range(len(levels)) for m in SUPPORTS]
+    row = joined.agg(*[F.avg((choice(s, m, len(levels)) == F.col(label)).cast("double")).alias(f"a{s}_{m}")
+                       for s, m in cands]).first()
+    acc = {(s, m): (row[f"a{s}_{m}"] or 0.0) for s, m in cands}
+    office = acc[(OFFICE_LEVEL, 1)]
+    best = max(cands, key=lambda c: (acc[c] - (margin if c[0] < OFFICE_LEVEL else 0.0), c[0]))
+    if acc[best] - (margin if best[0] < OFFICE_LEVEL else 0.0) < office:
+        return OFFICE_LEVEL, 1
+    return best
 
 
 def _overall(out: DataFrame, table: DataFrame, i: int) -> DataFrame:
@@ -78,9 +111,10 @@ def split_by_hash(df: DataFrame, cols: Sequence[str], train_fraction: float, see
     return tagged.where("__train").drop("__train"), tagged.where(~F.col("__train")).drop("__train")
 
 
-def mode_accuracy(test: DataFrame, model: list[DataFrame], label: str = "label", min_support: int = 3) -> DataFrame:
+def mode_accuracy(test: DataFrame, model: list[DataFrame], label: str = "label", min_support: int = 3,
+                  start: int = 0) -> DataFrame:
     """Accuracy of the back-off model and of the office-majority baseline on held-out rows."""
-    pred = apply_mode_model(test, model, min_support)
+    pred = apply_mode_model(test, model, min_support, start)
     base = _null_safe_join(pred, bounded_broadcast(model[3]), ["customs_name"])
     base = base.withColumn("baseline", F.coalesce(F.col("mode_3"), F.lit(model_overall(model))))
     return base.agg(F.count(F.lit(1)).alias("n_test"),

@@ -61,20 +61,30 @@ def mode_features(raw: DataFrame) -> DataFrame:
         impute_transport("medio_transporte", "aduana", "pais_origen", "pais_procedenciadestino").alias("imputed"))
 
 
-def transport_mode_model(raw: DataFrame, min_support: int = 3) -> DataFrame:
-    """Predicted transport mode per feature combination of the rows the rules leave without a mode."""
+def transport_mode_model(raw: DataFrame) -> DataFrame:
+    """Predicted transport mode per feature combination of the rows the rules leave without a mode.
+
+    The back-off depth and support threshold are chosen on a validation split of the
+    labelled rows; the model is then fitted on all labelled rows.
+    """
     feats = mode_features(raw)
-    model = models.fit_mode_model(feats.where(F.col("label").isNotNull()))
+    labeled = feats.where(F.col("label").isNotNull())
+    start, min_support = models.select_back_off(labeled)
+    model = models.fit_mode_model(labeled)
     targets = (feats.where(F.col("imputed").isNull()).groupBy(*models.MODE_FEATURES)
                .agg(F.count(F.lit(1)).alias("n_rows")))
-    return models.apply_mode_model(targets, model, min_support)
+    return models.apply_mode_model(targets, model, min_support, start)
+
 
+def transport_mode_evaluation(raw: DataFrame, train_fraction: float = 0.8) -> DataFrame:
+    """Held-out accuracy of the mode model against predicting each office's most frequent mode.
 
-def transport_mode_evaluation(raw: DataFrame, train_fraction: float = 0.8, min_support: int = 3) -> DataFrame:
-    """Held-out accuracy of the mode model against predicting each office's most frequent mode."""
+    Model selection sees only the training rows; the test rows are used once, here.
+    """
     labeled = mode_features(raw).where(F.col("label").isNotNull())
     train, test = models.split_by_hash(labeled, models.MODE_FEATURES + ["label"], train_fraction)
-    return models.mode_accuracy(test, models.fit_mode_model(train), min_support=min_support)
+    start, min_support = models.select_back_off(train)
+    return models.mode_accuracy(test, models.fit_mode_model(train), min_support=min_support, start=start)
 
 
 def monthly_value_forecast(rows: DataFrame, regimes: DataFrame, horizon: int = 3) -> DataFrame:
