@@ -9,6 +9,7 @@ from tradestar.sources import storage
 
 
 def _rows(spark, period, texts):
+    # made-up raw rows for the test; only a few columns are filled
     data = []
     for i, t in enumerate(texts):
         row = {f.name: None for f in RAW_SCHEMA.fields}

@@ -9,6 +9,7 @@ from tradestar.customs import RAW_SCHEMA
 from tradestar.operators.quality import quality_report
 from tradestar.plans import star
 
+# Made-up declaration rows for the test, not real trade records.
 COLS = ["item", "destinacion", "anio", "mes", "aduana", "medio_transporte", "pais_origen", "pais_procedenciadestino",
         "unidad_medida_estadistica", "posicion", "rubro", "desc_capitulo", "desc_partida", "marca_item",
         "marca_subitem", "canal", "uso", "fob_dolar"]
