@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tradestar.customs import AMOUNT_COLUMNS, RAW_SCHEMA
 from tradestar.functions.cleaning import impute_transport, month_name_to_number, month_start_date
 from tradestar.plans.star import (
+    NUMBERED_DIMENSIONS,
     STAGING_SQL,
-    dim_customs,
-    dim_measurements,
-    dim_transports,
     lookup_side,
+    numbered_dimensions,
     staging,
     with_star_sql,
 )
@@ -150,17 +149,13 @@ WHERE operation_id IS NOT NULL AND operation_id NOT IN (SELECT operation_id FROM
 # ---------------------------------------------------------------- dimension_id_drift
 def dimension_id_drift(raw: DataFrame, cutoff: str = "2023-01-01") -> DataFrame:
     """Ids of offices, modes and units that change between a build before ``cutoff`` and a full build."""
-    old_stg = staging(raw.where(F.col("load_period") < F.lit(cutoff).cast("date")))
-    new_stg = staging(raw)
+    old = numbered_dimensions(staging(raw.where(F.col("load_period") < F.lit(cutoff).cast("date"))))
+    new = numbered_dimensions(staging(raw))
     parts = []
-    for name, build, value, ident in (("customs", dim_customs, "customs_name", "customs_id"),
-                                      ("transports", dim_transports, "transport_type", "transport_id"),
-                                      ("measurements", dim_measurements, "measurement_name", "measurement_id")):
-        old = build(old_stg).where(F.col(value).isNotNull()).select(F.col(value).alias("name"),
-                                                                    F.col(ident).alias("old_id"))
-        new = build(new_stg).where(F.col(value).isNotNull()).select(F.col(value).alias("name"),
-                                                                    F.col(ident).alias("new_id"))
-        parts.append(old.join(new, "name").select(F.lit(name).alias("dimension"), "name", "old_id", "new_id"))
+    for name, value, ident in NUMBERED_DIMENSIONS:
+        o = old[name].where(F.col(value).isNotNull()).select(F.col(value).alias("name"), F.col(ident).alias("old_id"))
+        n = new[name].where(F.col(value).isNotNull()).select(F.col(value).alias("name"), F.col(ident).alias("new_id"))
+        parts.append(o.join(n, "name").select(F.lit(name).alias("dimension"), "name", "old_id", "new_id"))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.withColumn("changed", F.col("old_id") != F.col("new_id"))
 
