@@ -4,8 +4,8 @@ An extract arrives as lines ``(file_name, landed_at, line_no, line)``.  Line 1 i
 header.  Records are comma-separated with double-quote quoting, and a quoted field may
 hold a line break, so one record may span lines.  Whether a line starts inside quotes
 depends on the parity of all quote characters before it in the file; that parity is a
-running sum computed block-wise (:mod:`tradestar.operators.scans`), so a big file is
-parsed by many tasks.  Only the lines of records that actually span lines are grouped
+running sum computed block-wise (:func:`classify_lines`), so a big file is parsed by
+many tasks.  Only the lines of records that actually span lines are grouped
 and re-joined; single-line records never leave their partition.
 
 Fields are split by one JVM regular expression, missing-value tokens become NULL,
@@ -36,9 +36,10 @@ from tradestar.functions.cleaning import (
     parse_decimal_comma,
     parse_integer,
 )
-from tradestar.operators.scans import DEFAULT_BLOCK
 from tradestar.session import bounded_broadcast
 
+# Lines per block of the running quote-parity scan; a block is one window partition.
+DEFAULT_BLOCK = 1 << 17
 # One CSV field after a separator: a quoted field ("" escapes a quote) or an unquoted run.
 FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,"]*)'
 BOM = "﻿"
