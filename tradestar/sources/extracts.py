@@ -297,8 +297,11 @@ def landing_lag(lines: DataFrame, late_days: float = 31.0) -> DataFrame:
     per_file = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"),
                                               F.count(F.lit(1)).alias("n_lines"))
     period = file_period("file_name")
-    month_end = F.to_timestamp(F.add_months(period, 1))
-    lag = (F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(month_end)) / F.lit(86_400_000_000.0)
+    # seconds since the epoch of the landing instant and of UTC midnight starting the next month,
+    # so the lag does not depend on the session time zone
+    landed = F.unix_micros(F.col("landed_at").cast("timestamp")) / F.lit(1_000_000.0)
+    month_end = F.unix_date(F.add_months(period, 1)).cast("double") * F.lit(86_400.0)
+    lag = (landed - month_end) / F.lit(86_400.0)
     return per_file.select("file_name", period.alias("period"), "landed_at", lag.alias("lag_days"),
                            (lag > late_days).alias("late"), "n_lines")
 
