@@ -23,3 +23,8 @@ def test_reports_survive_repartitioning(spark):
 def test_completeness_ranks_do_not_depend_on_chunking(spark):
     stg = jobs.staging_rows(spark, data_dir("odd"))
     assert _rows(rank_by_completeness(stg, chunks=1)) == _rows(rank_by_completeness(stg, chunks=97))
+
+
+def test_completeness_ranks_do_not_depend_on_range_count(spark):
+    stg = jobs.staging_rows(spark, data_dir("odd"))
+    assert _rows(rank_by_completeness(stg, ranges=1)) == _rows(rank_by_completeness(stg, ranges=13, chunks=5))

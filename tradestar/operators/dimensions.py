@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradestar.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from tradestar.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast, materialize
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
@@ -77,21 +77,36 @@ def best_described(df: DataFrame, key: str = "hs_code", rubro: str = "rubro", ch
 
 
 def rank_by_completeness(df: DataFrame, key: str = "hs_code", rubro: str = "rubro", chapter: str = "desc_capitulo",
-                         heading: str = "desc_partida", chunks: int = 64) -> DataFrame:
+                         heading: str = "desc_partida", chunks: int = 64, ranges: int | None = None) -> DataFrame:
     """Number the rows of each key 1, 2, ... from best to worst described.
 
-    Rows equal in all four columns are interchangeable, so a rank is a position in
-    the ordered multiset of (key, rubro, chapter, heading).  Rows are first counted
-    per distinct tuple and per hash chunk (partial aggregation; a hot key is spread
-    over ``chunks`` groups), running offsets are taken over the much smaller table of
-    counted tuples, and the ranks of each chunk are regenerated with ``sequence``.
+    Rows equal in all four columns are interchangeable, so a rank is a position in the
+    ordered multiset of (key, rubro, chapter, heading).  Rows are first counted per
+    distinct tuple and hash chunk (partial aggregation; a hot key is spread over
+    ``chunks`` groups).  The counted tuples are then range-partitioned by (key, sort key,
+    chunk), so Spark's sampled boundaries split a key with many distinct descriptions
+    over several tasks, and stored, so every branch below sees the same ranges.  Running
+    counts are taken per (range, key), the few per-range totals give each range its
+    offset within the key, and the ranks of each chunk are regenerated with ``sequence``.
     """
+    spark = df.sparkSession
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(chunks))
     counted = (df.select(key, rubro, chapter, heading, salt.alias("chunk"))
-               .groupBy(key, rubro, chapter, heading, "chunk").agg(F.count(F.lit(1)).alias("n")))
-    order = Window.partitionBy(key).orderBy(completeness_key(rubro, chapter, heading), F.col("chunk"))
-    ranged = counted.withColumn("upto", F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return ranged.select(
+               .groupBy(key, rubro, chapter, heading, "chunk").agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("__k", completeness_key(rubro, chapter, heading)))
+    n_ranges = ranges or max(1, spark.sparkContext.defaultParallelism)
+    ordered = materialize(counted.repartitionByRange(n_ranges, F.col(key).asc_nulls_first(), F.col("__k"),
+                                                     F.col("chunk")).withColumn("__pid", F.spark_partition_id()))
+    local = Window.partitionBy("__pid", key).orderBy("__k", "chunk").rowsBetween(Window.unboundedPreceding, 0)
+    ranged = ordered.withColumn("__upto", F.sum("n").over(local))
+    totals = ordered.groupBy("__pid", key).agg(F.sum("n").alias("__t"))
+    before = Window.partitionBy(key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(F.col("__pid").alias("__p"), F.col(key).alias("__key"),
+                            F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"))
+    offsets = bounded_broadcast(offsets)
+    cond = (ranged["__pid"] == offsets["__p"]) & ranged[key].eqNullSafe(offsets["__key"])
+    upto = ranged.join(offsets, cond, "left").withColumn("upto", F.col("__off") + F.col("__upto"))
+    return upto.select(
         key, rubro, chapter, heading,
         F.explode(F.sequence((F.col("upto") - F.col("n") + 1).cast("int"), F.col("upto").cast("int")))
         .alias("row_rank"),

@@ -131,8 +131,9 @@ def check_not_null_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_unique_job(spark: SparkSession, base_dir: str, model: str = "staging", column: str = "hs_code") -> DataFrame:
-    return quality.check_unique(star_models(spark, base_dir)[model], column) if model != "staging" else \
-        quality.check_unique(staging_rows(spark, base_dir), column)
+    """Non-NULL values of ``model.column`` occurring in more than one row (default: staging tariff codes)."""
+    df = staging_rows(spark, base_dir) if model == "staging" else star_models(spark, base_dir)[model]
+    return quality.check_unique(df, column)
 
 
 def check_accepted_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
