@@ -29,6 +29,8 @@ def build_session(master: str | None = None, app_name: str = "tradestar", **conf
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # let Spark delete the checkpoint files it wrote once nothing references them
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     settings.update(conf)
     for key, value in settings.items():
