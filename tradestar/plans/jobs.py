@@ -53,22 +53,26 @@ def scan_raw_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scalar rules, one row per distinct input
 def period_labels_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each loaded period with its four-digit year text and Spanish month name."""
     periods = raw_table(spark, base_dir).select("load_period").distinct()
     year, month = fx.period_labels("load_period")
     return periods.select("load_period", year.alias("year"), month.alias("month_name"))
 
 
 def month_name_to_number_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each declared month name with its month number (NULL unless an exact upper-case name)."""
     names = raw_table(spark, base_dir).select("mes").distinct()
     return names.select("mes", fx.month_name_to_number("mes").alias("month_number"))
 
 
 def month_start_date_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each declared (year, month name) with the first day of that month, NULL when either is unknown."""
     pairs = raw_table(spark, base_dir).select("anio", "mes").distinct()
     return pairs.select("anio", "mes", fx.month_start_date("anio", fx.month_name_to_number("mes")).alias("month_start"))
 
 
 def strip_country_prefix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each raw country text with its cleaned form (code prefix dropped, white space trimmed)."""
     raw = raw_table(spark, base_dir)
     values = raw.select(F.col("pais_origen").alias("raw_value")).union(
         raw.select(F.col("pais_procedenciadestino").alias("raw_value"))).distinct()
@@ -76,57 +80,69 @@ def strip_country_prefix_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def impute_transport_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each raw (mode, office, countries) combination with the transport mode after the imputation rules."""
     cols = ["medio_transporte", "aduana", "pais_origen", "pais_procedenciadestino"]
     combos = raw_table(spark, base_dir).select(*cols).distinct()
     return combos.select(*cols, fx.impute_transport(*cols).alias("transport_type"))
 
 
 def recode_unit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each raw statistical unit with its staging name (KG.BRUTO becomes KILOGRAMO)."""
     units = raw_table(spark, base_dir).select("unidad_medida_estadistica").distinct()
     return units.select("unidad_medida_estadistica",
                         fx.recode_unit("unidad_medida_estadistica").alias("measurement_name"))
 
 
 def coalesce_brand_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each raw (item brand, sub-item brand) pair with the staging brand."""
     pairs = raw_table(spark, base_dir).select("marca_item", "marca_subitem").distinct()
     return pairs.select("marca_item", "marca_subitem", fx.coalesce_brand("marca_item", "marca_subitem").alias("brand"))
 
 
 # ---------------------------------------------------------------- the star
 def staging_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows cleaned one for one into the 26 staging columns."""
     return staging_rows(spark, base_dir)
 
 
 def dim_customs_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customs offices numbered 1..n by name, NULL first."""
     return star.dim_customs(staging_rows(spark, base_dir))
 
 
 def dim_transports_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Imputed transport modes numbered 1..n, NULL first."""
     return star.dim_transports(staging_rows(spark, base_dir))
 
 
 def dim_measurements_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recoded statistical units numbered 1..n, NULL first."""
     return star.dim_measurements(staging_rows(spark, base_dir))
 
 
 def dim_dates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observed (year, month name) pairs with month number and first-of-month date."""
     return star.dim_dates(staging_rows(spark, base_dir))
 
 
 def dim_hs_code_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The best-described sector, chapter and heading of each tariff code."""
     return star.dim_hs_code(staging_rows(spark, base_dir))
 
 
 def rank_by_completeness_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every staging row's tariff description ranked within its code, best described first."""
     return star.ranked_hs_rows(staging_rows(spark, base_dir))
 
 
 def fact_trade_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trade fact: one row per staging row with dimension and lookup ids and the measures."""
     return star_models(spark, base_dir)["fact_trade"]
 
 
 # ---------------------------------------------------------------- checks
 def check_not_null_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NULL counts of the 13 declared not-null columns of the star."""
     return quality.not_null_counts(star_models(spark, base_dir))
 
 
@@ -137,6 +153,7 @@ def check_unique_job(spark: SparkSession, base_dir: str, model: str = "staging",
 
 
 def check_accepted_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channel and usage values outside their accepted lists, with row counts."""
     from tradestar.customs import ACCEPTED_CHANNELS, ACCEPTED_USAGES
 
     fact = staging_rows(spark, base_dir)  # channel and usage pass from staging to the fact unchanged
@@ -146,117 +163,144 @@ def check_accepted_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All 19 declared checks of the star with their failure counts."""
     return quality.quality_report(star_models(spark, base_dir))
 
 
 # ---------------------------------------------------------------- reports
 def trade_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly trade value by direction and continent of origin (NULL groups kept)."""
     return reports.trade_summary(trade_rows(spark, base_dir), regimes_table(spark, base_dir),
                                  countries_table(spark, base_dir))
 
 
 def monthly_trade_by_counterpart_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly value and items by direction and counterpart country."""
     return reports.monthly_trade_by_counterpart(trade_rows(spark, base_dir), regimes_table(spark, base_dir),
                                                 countries_table(spark, base_dir))
 
 
 def trade_balance_by_country_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly exports, imports and FOB balance per counterpart country."""
     return reports.trade_balance_by_country(trade_rows(spark, base_dir), regimes_table(spark, base_dir))
 
 
 def top_hs_codes_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten tariff codes with the highest FOB value in each month."""
     return reports.top_hs_codes_by_month(trade_rows(spark, base_dir))
 
 
 def hs_chapter_yoy_growth_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year-over-year FOB growth per tariff chapter."""
     return reports.hs_chapter_yoy_growth(trade_rows(spark, base_dir))
 
 
 def rolling_12_month_value_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trailing twelve-month FOB value per direction and month."""
     return reports.rolling_12_month_value(trade_rows(spark, base_dir), regimes_table(spark, base_dir))
 
 
 def year_to_date_value_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cumulative FOB value and items from January per direction and month."""
     return reports.year_to_date_value(trade_rows(spark, base_dir), regimes_table(spark, base_dir))
 
 
 def office_monthly_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items, distinct codes, FOB value and red-channel share per office and month."""
     return reports.office_monthly_activity(trade_rows(spark, base_dir))
 
 
 def channel_mix_by_office_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of each inspection channel, stray values and NULLs per office."""
     return reports.channel_mix_by_office(staging_rows(spark, base_dir))
 
 
 def brand_share_by_hs_code_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three leading brands of each tariff code and their share of its FOB value."""
     return reports.brand_share_by_hs_code(staging_rows(spark, base_dir))
 
 
 def trade_rollup_cube_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """FOB value and items by year, direction and continent with every subtotal level."""
     return reports.trade_rollup_cube(trade_rows(spark, base_dir), regimes_table(spark, base_dir),
                                      countries_table(spark, base_dir))
 
 
 def agreement_usage_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each year's and direction's FOB value per trade agreement."""
     return reports.agreement_usage(trade_rows(spark, base_dir), regimes_table(spark, base_dir))
 
 
 def unit_value_by_hs_code_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact median, minimum and maximum unit value per tariff code and unit."""
     return reports.unit_value_by_hs_code(staging_rows(spark, base_dir))
 
 
 def unit_value_outliers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items whose unit value is over ten times above or below their group median."""
     return reports.unit_value_outliers(staging_rows(spark, base_dir))
 
 
 def freight_share_by_transport_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Freight and insurance as shares of FOB value per imputed transport mode."""
     return reports.freight_share_by_transport(staging_rows(spark, base_dir))
 
 
 def new_hs_codes_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First month, first-month value, active months and last month of each tariff code."""
     return reports.new_hs_codes_by_month(trade_rows(spark, base_dir))
 
 
 def origin_concentration_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Herfindahl concentration of each chapter's imports over countries of origin, per year."""
     return reports.origin_concentration(trade_rows(spark, base_dir), regimes_table(spark, base_dir))
 
 
 def hs_code_description_conflicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tariff codes whose rows disagree on sector, chapter or heading."""
     return reports.hs_code_description_conflicts(staging_rows(spark, base_dir))
 
 
 def brand_normalized_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """FOB value and items per brand folded for case and white space, with spelling counts."""
     return reports.brand_normalized_totals(staging_rows(spark, base_dir))
 
 
 def merchandise_term_search_job(spark: SparkSession, base_dir: str, term: str = "MOTOR") -> DataFrame:
+    """Items and FOB value per tariff code of goods whose description holds a word."""
     return reports.merchandise_term_search(staging_rows(spark, base_dir), term)
 
 
 # ---------------------------------------------------------------- audits
 def late_rows_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per loaded month: rows declaring that month, an earlier one, a later one, or none."""
     return audits.late_rows_report(raw_table(spark, base_dir))
 
 
 def repeated_rows_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per loaded month: rows, distinct rows, extra copies and the largest copy count."""
     return audits.repeated_rows_report(raw_table(spark, base_dir))
 
 
 def transport_imputation_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per office: missing transport modes, how many the rules fill, how many stay missing."""
     return audits.transport_imputation_coverage(raw_table(spark, base_dir))
 
 
 def raw_fact_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts and measure totals of raw, staging and fact side by side."""
     models = star_models(spark, base_dir)
     return audits.raw_fact_reconciliation(raw_table(spark, base_dir), models["staging"], models["fact_trade"])
 
 
 def unmatched_lookup_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned countries and regime codes that match no lookup, with row counts."""
     return audits.unmatched_lookup_values(staging_rows(spark, base_dir), countries_table(spark, base_dir),
                                           regimes_table(spark, base_dir))
 
 
 def dimension_id_drift_job(spark: SparkSession, base_dir: str, cutoff: str = "2023-01-01") -> DataFrame:
+    """Office, mode and unit ids that change between a build before a cutoff and a full build."""
     return audits.dimension_id_drift(raw_table(spark, base_dir), cutoff)
 
 
@@ -266,54 +310,63 @@ def extract_lines_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scan_csv_tolerant_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed file's CSV records (too-long records dropped, short ones padded)."""
     from tradestar.sources import extracts
 
     return extracts.scan_csv_tolerant(extract_lines_table(spark, base_dir))
 
 
 def normalize_headers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed file's header names with their cleaned column names."""
     from tradestar.sources import extracts
 
     return extracts.normalize_headers(extract_lines_table(spark, base_dir))
 
 
 def drop_optional_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed file's cleaned columns without the optional ones."""
     from tradestar.sources import extracts
 
     return extracts.drop_optional_columns(extract_lines_table(spark, base_dir))
 
 
 def normalize_null_tokens_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed record with missing-value tokens turned into NULL."""
     from tradestar.sources import extracts
 
     return extracts.normalize_null_tokens(extracts.scan_csv_tolerant(extract_lines_table(spark, base_dir)))
 
 
 def parse_decimal_comma_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed amount text with its parsed value and whether it is a number."""
     from tradestar.sources import extracts
 
     return extracts.parse_amounts(extract_lines_table(spark, base_dir))
 
 
 def load_error_budget_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed file: good and bad records and whether it passes the budget."""
     from tradestar.sources import extracts
 
     return extracts.load_error_budget(extract_lines_table(spark, base_dir))
 
 
 def ingest_reject_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed file: lines, blanks, records, dropped, padded, rejected and loaded."""
     from tradestar.sources import extracts
 
     return extracts.file_report(extract_lines_table(spark, base_dir))
 
 
 def header_drift_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed file: raw columns missing, extra and duplicated names, and reordering."""
     from tradestar.sources import extracts
 
     return extracts.header_drift(extract_lines_table(spark, base_dir))
 
 
 def file_landing_lag_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed file: its period, landing time, days after the month ended and lateness."""
     from tradestar.sources import extracts
 
     return extracts.landing_lag(extract_lines_table(spark, base_dir))
@@ -398,48 +451,56 @@ def load_csv_autodetect_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate, graph and learned analytics
 def approx_distinct_brands_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct brands per month (HyperLogLog++) with exact item counts."""
     from tradestar.plans import analytics
 
     return analytics.approx_distinct_brands_by_month(staging_rows(spark, base_dir))
 
 
 def approx_unit_value_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile unit values per code and unit."""
     from tradestar.plans import analytics
 
     return analytics.approx_unit_value_quantiles(staging_rows(spark, base_dir))
 
 
 def heavy_hitter_hs_codes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tariff codes holding at least one percent of all items, with their share."""
     from tradestar.plans import analytics
 
     return analytics.heavy_hitter_hs_codes(staging_rows(spark, base_dir))
 
 
 def trade_partner_rank_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank of countries in the FOB-weighted origin-to-counterpart flow graph."""
     from tradestar.plans import analytics
 
     return analytics.trade_partner_rank(trade_rows(spark, base_dir))
 
 
 def brand_entity_resolution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Brand spellings grouped into maker entities."""
     from tradestar.plans import analytics
 
     return analytics.brand_entity_resolution(staging_rows(spark, base_dir))
 
 
 def transport_mode_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted transport mode for feature combinations the rules leave without a mode."""
     from tradestar.plans import analytics
 
     return analytics.transport_mode_model(raw_table(spark, base_dir))
 
 
 def monthly_value_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next three months' FOB value per chapter and direction from a 24-month trend."""
     from tradestar.plans import analytics
 
     return analytics.monthly_value_forecast(trade_rows(spark, base_dir), regimes_table(spark, base_dir))
 
 
 def unit_value_anomaly_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable item scored against the robust unit-value profile of its group."""
     from tradestar.plans import analytics
 
     return analytics.unit_value_anomaly_model(staging_rows(spark, base_dir))
