@@ -110,3 +110,10 @@ def test_headers_and_drift(spark):
     d = ex.header_drift(lines).first()
     assert d.extra == ["nro_despacho"] and d.duplicated == ["fob_dolar"] and d.reordered is True
     assert "anio" not in d.missing and "operacion" not in d.missing and d.missing[0] == "destinacion"
+
+
+def test_file_without_a_period_in_its_name_is_not_loaded(spark):
+    lines = _made_up_file(spark, "import-export_2024_SETIEMBRE_000.csv", ["ITEM,FOB DOLAR", "1,5"])
+    assert ex.loaded_rows(lines).count() == 0
+    rep = ex.file_report(lines).first()
+    assert (rep.n_records, rep.n_bad, rep.n_loaded, rep.loaded) == (1, 0, 0, False)

@@ -265,7 +265,8 @@ def file_report(lines: DataFrame, block_lines: int = DEFAULT_BLOCK, budget: int
         F.count_if("bad").alias("n_bad"))
     out = per_line.join(per_rec, "file_name", "left").na.fill(0, ["n_records", "n_dropped_long", "n_padded_short",
                                                                  "n_bad"])
-    passes = F.col("n_bad") <= budget
+    # a file loads when it is within the budget and its name places it in a period
+    passes = (F.col("n_bad") <= budget) & file_period("file_name").isNotNull()
     return out.select(
         "file_name", "n_lines", "n_blank", "n_records", "n_dropped_long", "n_padded_short", "n_bad",
         F.when(passes, F.col("n_records") - F.col("n_dropped_long") - F.col("n_bad")).otherwise(0)
@@ -286,7 +287,7 @@ def loaded_rows(lines: DataFrame, block_lines: int = DEFAULT_BLOCK, budget: int
     """Typed raw rows of every file that passes the budget, with load_period from the file name."""
     b = bound if bound is not None else bound_records(lines, block_lines)
     budget_ok = (b.groupBy("file_name").agg(F.count_if("bad").alias("n_bad"))
-                 .where(F.col("n_bad") <= budget).select("file_name"))
+                 .where((F.col("n_bad") <= budget) & file_period("file_name").isNotNull()).select("file_name"))
     kept = b.where(~F.col("dropped") & ~F.col("bad")).join(bounded_broadcast(budget_ok), "file_name", "left_semi")
     cols = RAW_SOURCE_COLUMNS + ["load_period"] + (["file_name"] if with_source else [])
     return kept.withColumn("load_period", file_period("file_name")).select(*cols)
