@@ -21,7 +21,7 @@ SOURCE_WEIGHTS = (1, 2, 3)
 MAX_COPIES = 3
 NEWTON_STEPS = 60
 # Documents rounded together; a larger source is split by a hash of the document.
-BLOCK_DOCUMENTS = 50_000
+BLOCK_DOCUMENTS = 5_000
 
 
 def text_size(text: Column) -> Column:
