@@ -119,9 +119,8 @@ def disclosing_terms(documents: DataFrame, n_documents: int, words: DataFrame, d
     beside = beside.groupBy("identifier", "term").agg(F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("n_surroundings"))
     beside = materialize(beside.where(F.col("n_surroundings") >= min_surroundings))
     holding = words.groupBy("identifier").agg(F.count_distinct("doc_id").alias("n_identifier"))
-    terms = beside.select("term").distinct()
     spoken = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("term"))
-    used = spoken.join(terms, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term")) if not beside.isEmpty() else terms.withColumn("n_term", F.lit(1))
+    used = spoken.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     share = F.log(n_documents * F.col("n_both") / (F.col("n_identifier") * F.col("n_term"))) / F.log(n_documents / F.col("n_identifier"))
     return beside.join(holding, "identifier").join(used, "term").where(share >= disclosure).select("identifier", "term")
 
