@@ -1,6 +1,6 @@
 """Licences of files: notices in their text, or else the licence file of the nearest folder above.
 
-Every line is compared with known notices by the cosine of their TF-IDF weights.  Files without
+Every line is compared with known notices by the cosine of their TF-IDF weights, where a term counts once.  Files without
 a notice of their own take the licence that a licence file declares for their folder or, failing
 that, for the closest folder around it.
 """
@@ -14,6 +14,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradestar.session import materialize
+
 # Notices by SPDX licence identifier, in the wording that files usually carry.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -40,30 +42,34 @@ NOTICES = [
     ("Proprietary", "All rights reserved."),
 ]
 MIN_COSINE = 0.75
+# Function words say nothing about a licence and are left out of notices and texts.
+FUNCTION_WORDS = ("a an and any are as be by can for from if in into is it may no not of on or that the this to under use "
+                  "with without you your").split()
 _TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
 _LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([-._].*)?$"
 
 
 def notice_weights(notices: list[tuple[str, str]] = NOTICES) -> tuple[dict[str, float], list[dict[str, float]]]:
     """How much a term says about which notice it is from, and the weights of each notice at length 1."""
-    counts = [Counter(re.findall(_TERM, text.lower())) for _, text in notices]
-    rarity = {term: math.log(1 + len(counts) / sum(term in c for c in counts)) for c in counts for term in c}
+    present = [sorted(set(re.findall(_TERM, text.lower())) - set(FUNCTION_WORDS)) for _, text in notices]
+    rarity = {term: math.log(1 + len(present) / n) for term, n in Counter(t for terms in present for t in terms).items()}
     vectors = []
-    for c in counts:
-        length = math.sqrt(sum((n * rarity[term]) ** 2 for term, n in c.items()))
-        vectors.append({term: n * rarity[term] / length for term, n in c.items()})
+    for terms in present:
+        length = math.sqrt(sum(rarity[term] ** 2 for term in terms))
+        vectors.append({term: rarity[term] / length for term in terms})
     return rarity, vectors
 
 
 def required_terms(vectors: list[dict[str, float]], min_cosine: float) -> list[str]:
     """Terms of which every text close enough to some notice holds at least one.
 
-    What a notice's remaining terms can add to a cosine is at most their length.
+    What a notice's remaining terms can add to a cosine is at most their length.  Among terms of
+    equal weight, longer ones are required, as they are rarer in other text.
     """
     required = set()
     for vector in vectors:
         rest = 1.0
-        for term, weight in sorted(vector.items(), key=lambda item: (-item[1], item[0])):
+        for term, weight in sorted(vector.items(), key=lambda item: (-round(item[1], 9), -len(item[0]), item[0])):
             if rest < min_cosine**2 - 1e-9:
                 break
             required.add(term)
@@ -80,12 +86,12 @@ def find_notices(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     weights = spark.createDataFrame([(k, NOTICES[k][0], t, w) for k, v in enumerate(vectors) for t, w in v.items()],
                                     "notice int, license string, term string, weight double")
     required = F.array(*map(F.lit, required_terms(vectors, min_cosine)))
-    lines = (files.select("path", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-             .select("path", "line", F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)).alias("terms"))
+    function_words = F.array(*map(F.lit, FUNCTION_WORDS))
+    lines = materialize(files.select("path", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+             .select("path", "line", F.array_except(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)), function_words).alias("terms"))
              .where(F.arrays_overlap("terms", required)))
-    counted = lines.select("path", "line", F.explode("terms").alias("term")).groupBy("path", "line", "term").agg(F.count(F.lit(1)).alias("n"))
-    weighed = (counted.join(F.broadcast(terms), "term", "left")
-               .select("path", "line", "term", (F.col("n") * F.coalesce("rarity", F.lit(unknown))).alias("value")))
+    weighed = (lines.select("path", "line", F.explode("terms").alias("term")).join(F.broadcast(terms), "term", "left")
+               .select("path", "line", "term", F.coalesce("rarity", F.lit(unknown)).alias("value")))
     lengths = weighed.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
     products = (weighed.join(F.broadcast(weights), "term").groupBy("path", "line", "notice", "license")
                 .agg(F.sum(F.col("value") * F.col("weight")).alias("product")))
@@ -108,7 +114,7 @@ def scan_licenses(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame
     either, and for empty files in folders without a licence, the columns are null.
     """
     files = files.where("path is not null")
-    own = find_notices(files, min_cosine)
+    own = materialize(find_notices(files, min_cosine))
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     declared = (own.where(name.rlike(_LICENCE_FILE)).groupBy(_folder(F.col("path")).alias("above"))
                 .agg(F.max(F.struct("cosine", "license", "path")).alias("declared")))
