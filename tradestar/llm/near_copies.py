@@ -124,40 +124,44 @@ def near_copy_groups(documents: DataFrame, similarity: float = SIMILARITY) -> Da
     than five words are one shingle, and texts without words only match equal ones.  Documents
     joined by a chain of pairs at ``similarity`` or above share a group.
 
-    In every band, each text is compared with one leader of those that share the band.  As long
-    as a round finds a new link, the next compares texts not yet linked with other leaders, so a
-    group of thousands costs a few comparisons a text and never all its pairs.
+    In every band, texts are compared with a leader, the one that shares its bands with the most
+    texts: the original of a group of copies.  As long as a round finds a new link, the next
+    compares texts not yet linked with the next leader, so a group of thousands costs a few
+    comparisons a text and never all its pairs.
     """
     documents = documents.where("doc_id is not null")
     key = F.coalesce(F.md5("text"), F.concat(F.lit("null "), F.col("doc_id").cast("string")))
     keyed = materialize(documents.select("doc_id", key.alias("text_key"), text_bands("text").alias("bands")))
     texts = materialize(keyed.groupBy("text_key").agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")))
     banded = texts.select("id", F.explode("bands").alias("band"))
-    crowded = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    banded = materialize(banded.join(crowded, "band"))
+    crowds = banded.groupBy("band").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
+    banded = materialize(banded.join(crowds, "band"))
+    central = banded.groupBy("id").agg(F.sum("crowd").alias("company"))
+    banded = materialize(banded.select("id", "band").join(central, "id"))
+    ids = banded.select("id").distinct()
 
-    groups = banded.select("id", F.col("id").alias("group")).distinct()
-    links = tested = None
-    turn = 0
+    members, links, tested = banded.withColumn("group", F.col("id")), None, None
     while True:
-        members = banded.join(groups, "id")
-        order = F.struct(F.xxhash64("id", F.lit(turn)) if turn else F.lit(0), "id", "group")
-        leaders = members.groupBy("band").agg(F.min(order).alias("leader"))
-        pairs = (members.join(leaders, "band").where(F.col("group") != F.col("leader.group"))
-                 .select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b")))
-        # the first round settles most texts with the one leader that most likely began their group
-        pairs = pairs.distinct() if turn else pairs.groupBy("a").agg(F.min("b").alias("b"))
+        leader = F.min(F.struct((-F.col("company")).alias("rank"), "id", "group")).alias("leader")
+        unsettled = F.min("group") != F.max("group")
+        leaders = members.groupBy("band").agg(leader, unsettled.alias("unsettled")).where("unsettled")
+        rest = materialize(members.join(leaders, "band").where(F.col("id") != F.col("leader.id")))
+        pairs = rest.where(F.col("group") != F.col("leader.group")).select(F.col("id").alias("a"), "leader")
+        if tested is None:
+            # the most central leader settles most texts, so the first round asks only that one
+            pairs = pairs.groupBy("a").agg(F.min("leader").alias("leader"))
+        pairs = pairs.select("a", F.col("leader.id").alias("b")).distinct()
         pairs = materialize(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
         found = materialize(_verified(documents, pairs, similarity))
-        if turn and found.isEmpty():
+        if tested is not None and found.isEmpty():
             break
+        banded = banded if tested is None else rest.select("id", "band", "company")
         tested = pairs if tested is None else tested.unionAll(pairs)
         links = found if links is None else links.unionAll(found)
-        components = materialize(connected_components(links))
-        groups = materialize(banded.select("id").distinct().join(components.withColumnRenamed("node", "id"), "id", "left")
-                             .select("id", F.coalesce("component", "id").alias("group")))
-        turn += 1
+        components = materialize(connected_components(links)).withColumnRenamed("node", "id")
+        members = banded.join(components, "id", "left").select("id", "band", "company", F.coalesce("component", "id").alias("group"))
 
+    groups = ids.join(components, "id", "left").select("id", F.coalesce("component", "id").alias("group"))
     merged = texts.select("text_key", "id").join(groups, "id", "left").select("text_key", F.coalesce("group", "id").alias("group_id"))
     grouped = keyed.select("doc_id", "text_key").join(merged, "text_key").select("doc_id", "group_id")
     sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
