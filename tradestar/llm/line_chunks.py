@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tradestar.session import bounded_broadcast
 
-# A line of this many words always ends a chunk; a shorter one does so in proportion.
+# A line of this many words is a chunk of its own; a shorter one ends a chunk in proportion.
 CHUNK_WORDS = 12
 # Repeated runs with fewer words stay: they are short notices, headings and closing lines.
 MIN_RUN_WORDS = 30
@@ -27,7 +27,8 @@ def line_chunks(documents: DataFrame, chunk_words: int = CHUNK_WORDS) -> DataFra
     """The chunks of every text: document, text_hash, first and past line, words, text."""
     def ends_chunk(line: Column) -> Column:
         rolling = F.xxhash64(F.get("marks", line - 2)["hash"], F.get("marks", line - 1)["hash"])
-        return (line == F.size("lines")) | (F.pmod(rolling, F.lit(chunk_words)) < F.get("marks", line - 1)["words"])
+        before_long_line = F.coalesce(F.get("marks", line)["words"] >= chunk_words, F.lit(True))
+        return before_long_line | (F.pmod(rolling, F.lit(chunk_words)) < F.get("marks", line - 1)["words"])
 
     def mark(line: Column) -> Column:
         return F.struct(F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(r"\S+")).alias("words"))

@@ -24,6 +24,7 @@ SIMILARITY = 0.8
 # With 20 bands of 4 places, a pair at similarity 0.8 shares no band once in 30,000 cases.
 BANDS = 20
 BAND_PLACES = 4
+PAIRS_PER_TASK = 5_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -152,6 +153,7 @@ def near_copy_groups(documents: DataFrame, similarity: float = SIMILARITY) -> Da
             pairs = pairs.groupBy("a").agg(F.min("leader").alias("leader"))
         pairs = pairs.select("a", F.col("leader.id").alias("b")).distinct()
         pairs = materialize(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
+        pairs = pairs.coalesce(1 + pairs.count() // PAIRS_PER_TASK)
         found = materialize(_verified(documents, pairs, similarity))
         if tested is not None and found.isEmpty():
             break
