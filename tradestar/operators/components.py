@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tradestar.session import materialize
 
+# Edges in one partition; small graphs then cost few files in every round.
+PARTITION_EDGES = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the edges ``(a, b)``; a component is its smallest node.
@@ -20,8 +23,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     seen = None
     while (state := _fingerprint(links)) != seen:
         seen = state
+        links = links.coalesce(1 + state[0] // PARTITION_EDGES)
         both = links.unionAll(links.select(F.col("low").alias("node"), F.col("node").alias("low")))
         links = _link_to_lowest(both, both.groupBy("node").agg(F.min("low").alias("least")), larger=True)
+        links = links.coalesce(1 + 2 * state[0] // PARTITION_EDGES)
         links = materialize(_link_to_lowest(links, links.groupBy("node").agg(F.min("low").alias("least")), larger=False))
     members = links.select("node", F.col("low").alias("component"))
     return members.unionAll(members.select(F.col("component").alias("node"), "component").distinct())
