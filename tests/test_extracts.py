@@ -4,9 +4,12 @@ import collections
 import datetime as dt
 
 import duckdb
+import random
+
 import pytest
 
 from tests import extract_bruteforce as ref
+from tradestar.sources.extracts import scan_csv_tolerant
 from tests.conftest import data_dir
 from tradestar.sources import extracts as ex
 
@@ -117,3 +120,18 @@ def test_file_without_a_period_in_its_name_is_not_loaded(spark):
     assert ex.loaded_rows(lines).count() == 0
     rep = ex.file_report(lines).first()
     assert (rep.n_records, rep.n_bad, rep.n_loaded, rep.loaded) == (1, 0, 0, False)
+
+
+@pytest.mark.parametrize("block", [7, None])
+def test_random_quotes_match_python_csv(spark, block):
+    # made-up lines with stray, doubled and unclosed quotes
+    rng = random.Random(5)
+    pieces = ["a", "TUBO 2\" PVC", '"', '""', ",", ",", ',"', '",', "x y", '"a,b"', '"abc"def', ""]
+    files = {f"f{k}": ["h1,h2,h3,h4,h5,h6,h7,h8,h9", *["".join(rng.choices(pieces, k=rng.randint(0, 8))) for _ in range(30)]] for k in range(40)}
+    files["long"] = ["h1,h2", 'a,"' + '""' * 20_000 + '"', "b,c"]
+    lines = spark.createDataFrame([(f, k + 1, line) for f, ls in files.items() for k, line in enumerate(ls)], "file_name string, line_no long, line string")
+    found = {}
+    for row in scan_csv_tolerant(lines, **({"block_lines": block} if block else {})).collect():
+        found.setdefault(row.file_name, []).append((row.line_no, row.fields))
+    for name, ls in files.items():
+        assert sorted(found.get(name, []), key=lambda r: r[0]) == ref.records(ls)[1], name

@@ -40,8 +40,12 @@ from tradestar.session import bounded_broadcast
 
 # Lines per block of the running quote-parity scan; a block is one window partition.
 DEFAULT_BLOCK = 1 << 17
-# One CSV field after a separator: a quoted field ("" escapes a quote) or an unquoted run.
-FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,"]*)'
+# One CSV field after a separator.  A quote opens a field only at its start; "" inside is a quote.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"[^,]*|\z)|[^,]*)'
+# The two parts of a quoted field: what the quotes hold, and what follows them.
+QUOTED_PATTERN = r'^"((?:[^"]++|"")*+)(?:"([^,]*))?$'
+# A line, entered outside quotes, whose last field opens a quote and does not close it.
+OPEN_LINE_PATTERN = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+),)*+"(?:[^"]++|"")*+$'
 BOM = "﻿"
 
 
@@ -57,9 +61,12 @@ def split_fields(text: str | Column) -> Column:
     """The unquoted field texts of one CSV record, in order."""
     t = F.col(text) if isinstance(text, str) else text
     raw = F.regexp_extract_all(F.concat(F.lit(","), t), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.when(
-        f.startswith('"') & (F.length(f) >= 2),
-        F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+
+    def content(field: Column) -> Column:
+        inside = F.replace(F.regexp_extract(field, QUOTED_PATTERN, 1), F.lit('""'), F.lit('"'))
+        return F.concat(inside, F.regexp_extract(field, QUOTED_PATTERN, 2))
+
+    return F.transform(raw, lambda f: F.when(f.startswith('"'), content(f)).otherwise(f))
 
 
 # ---------------------------------------------------------------- headers
@@ -120,6 +127,23 @@ def _alias_expr(name: Column) -> Column:
 
 
 # ---------------------------------------------------------------- records
+def _states_after(df: DataFrame, partition: list[str], order: str) -> DataFrame:
+    """Quote state after each row, for either state before the partition: ``after0`` and ``after1``.
+
+    ``from0`` and ``from1`` say whether a row ends inside quotes when entered outside and
+    inside them.  A row keeps the state, flips it or fixes it, so the state is the last
+    fixed one, flipped once for every flip since.
+    """
+    run = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumn("flips", F.sum((F.col("from0") & ~F.col("from1")).cast("int")).over(run))
+    fixed = F.when(F.col("from0") == F.col("from1"), F.struct(order, (F.col("from0").cast("int") + F.col("flips")).alias("base")))
+    df = df.withColumn("fixed", F.max(fixed).over(run))
+    for before in (0, 1):
+        state = F.coalesce(F.col("fixed.base"), F.lit(before)) + F.col("flips")
+        df = df.withColumn(f"after{before}", state % 2 == 1)
+    return df.drop("flips", "fixed", "from0", "from1")
+
+
 def classify_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK) -> DataFrame:
     """Every physical line with its quote state and the line its record starts on.
 
@@ -127,41 +151,46 @@ def classify_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK) -> DataFr
     ``is_blank`` (empty and outside quotes), ``is_start`` (a data record starts here) and
     ``rec`` (the start line of the record the line belongs to).
 
-    One window pass per (file, block) computes running quote counts and, because the
-    parity entering the block is not known yet, the last possible record start for both
-    parities.  A small per-block table then carries the parity and the last start across
-    blocks, and is joined back; the lines are shuffled once.
+    Windows over each (file, block) work out the quote state and the last possible record
+    start for both states in which the block may be entered.  A small per-block table then
+    carries the state and the last start across blocks, and is joined back; the lines are
+    shuffled once.
     """
     text = F.when((F.col("line_no") == 1) & F.col("line").startswith(BOM), F.expr("substring(line, 2)")) \
         .otherwise(F.col("line"))
     df = lines.select("file_name", "line_no", text.alias("line"),
                       F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long").alias("blk"))
-    df = df.withColumn("q", F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit(""))))
-    run = (Window.partitionBy("file_name", "blk").orderBy("line_no")
-           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    df = df.withColumn("q_in", F.sum("q").over(run))
-    local = (F.col("q_in") - F.col("q")) % 2
+    df = df.withColumn("from0", F.col("line").rlike(OPEN_LINE_PATTERN))
+    df = df.withColumn("from1", F.concat(F.lit('"'), F.col("line")).rlike(OPEN_LINE_PATTERN))
+    df = _states_after(df, ["file_name", "blk"], "line_no")
+    in_order = Window.partitionBy("file_name", "blk").orderBy("line_no")
+    run = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = (df.withColumn("in0", F.lag("after0", 1, False).over(in_order))
+          .withColumn("in1", F.lag("after1", 1, True).over(in_order)))
     data = (F.col("line") != "") & (F.col("line_no") > 1)
-    df = (df.withColumn("s0", F.max(F.when((local == 0) & data, F.col("line_no"))).over(run))
-          .withColumn("s1", F.max(F.when((local == 1) & data, F.col("line_no"))).over(run)))
+    df = (df.withColumn("s0", F.max(F.when(~F.col("in0") & data, F.col("line_no"))).over(run))
+          .withColumn("s1", F.max(F.when(~F.col("in1") & data, F.col("line_no"))).over(run)))
     # the block table reads the windowed lines with the same columns as the line branch
     # (``line`` included), so both branches share one shuffle of the lines
-    blocks = df.groupBy("file_name", "blk").agg(F.sum("q").alias("bq"), F.max("s0").alias("b0"),
+    blocks = df.groupBy("file_name", "blk").agg(F.max_by("after0", "line_no").alias("from0"),
+                                                F.max_by("after1", "line_no").alias("from1"), F.max("s0").alias("b0"),
                                                 F.max("s1").alias("b1"), F.max(F.length("line")).alias("w"))
-    before = Window.partitionBy("file_name").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("carry", (F.coalesce(F.sum("bq").over(before), F.lit(0)) % 2).cast("int"))
+    by_block = Window.partitionBy("file_name").orderBy("blk")
+    before = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = _states_after(blocks, ["file_name"], "blk")
+    blocks = blocks.withColumn("carry", F.lag("after0", 1, False).over(by_block).cast("int"))
     blocks = blocks.withColumn("blast", F.when(F.col("carry") == 0, F.col("b0")).otherwise(F.col("b1")))
     blocks = blocks.select(F.col("file_name").alias("__f"), F.col("blk").alias("__b"), "carry",
                            F.max("blast").over(before).alias("prev_start"))
     df = df.join(blocks, (df["file_name"] == blocks["__f"]) & (df["blk"] == blocks["__b"]), "left") \
         .drop("__f", "__b")
     carry = F.coalesce(F.col("carry"), F.lit(0))
-    df = (df.withColumn("in_quote", ((local + carry) % 2) == 1)
-          .withColumn("open_end", ((F.col("q_in") % 2 + carry) % 2) == 1))
+    df = (df.withColumn("in_quote", F.when(carry == 0, F.col("in0")).otherwise(F.col("in1")))
+          .withColumn("open_end", F.when(carry == 0, F.col("after0")).otherwise(F.col("after1"))))
     df = df.withColumn("is_blank", ~F.col("in_quote") & (F.col("line") == ""))
     df = df.withColumn("is_start", ~F.col("in_quote") & data)
     rec = F.coalesce(F.when(carry == 0, F.col("s0")).otherwise(F.col("s1")), F.col("prev_start"))
-    return df.withColumn("rec", rec).drop("s0", "s1", "carry", "prev_start", "q_in")
+    return df.withColumn("rec", rec).drop("s0", "s1", "carry", "prev_start", "in0", "in1", "after0", "after1")
 
 
 def extract_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK,
