@@ -69,3 +69,11 @@ def test_distinct_brand_estimates_within_five_percent(spark):
              .where("d IS NOT NULL").groupBy("d").agg(F.countDistinct("brand").alias("n")).collect()}
     assert set(est) == set(exact)
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_rare_spellings_join_a_frequent_name_and_never_chain(spark):
+    # made-up brand names
+    counts = {"TORRANE": 40, "TORRRANE": 2, "TIQUI": 9, "COQUI": 8, "NOQUI": 7, "東芝": 3, "ソニー": 2}
+    stg = spark.createDataFrame([(b, 1.0) for b, n in counts.items() for _ in range(n)], "brand string, usd_fob double")
+    got = {r.brand: r.entity_id for r in resolve_brands(stg).collect()}
+    assert got.pop("TORRRANE") == "TORRANE" and all(brand == entity for brand, entity in got.items()) and len(got) == 6

@@ -8,6 +8,8 @@ stops when the L1 change falls below the tolerance.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tradestar.session import materialize
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight", damping: float = 0.85,
-             tol: float = 1e-10, max_iter: int = 300, check_every: int = 10) -> DataFrame:
+             tol: float = 1e-10, check_every: int = 10) -> DataFrame:
     """Stationary PageRank of a weighted directed graph: ``(node, rank)`` with ranks summing to 1.
 
     Each node passes its rank along out-edges in proportion to weight; nodes without
@@ -30,7 +32,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     everyone = Window.partitionBy()  # over the node table, one row per node
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         # one pass over (rank x out-edges): edge shares, a zero row per node, and dangling mass
         x = ranks.join(e, ranks["node"] == e["src"], "left")
         parts = F.array(
@@ -43,7 +45,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
                 .groupBy(F.col("k").alias("node")).agg(F.sum("c").alias("c"), F.sum("d").alias("d")))
         new = sums.select("node", ((1 - damping) / n + damping * (F.col("c") + F.sum("d").over(everyone) / n))
                           .alias("rank"))
-        if i % check_every == 0 or i == max_iter:
+        if i % check_every == 0:
             new = materialize(new)
             delta = (new.join(ranks.withColumnRenamed("rank", "old"), "node")
                      .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
