@@ -77,3 +77,25 @@ def test_rare_spellings_join_a_frequent_name_and_never_chain(spark):
     stg = spark.createDataFrame([(b, 1.0) for b, n in counts.items() for _ in range(n)], "brand string, usd_fob double")
     got = {r.brand: r.entity_id for r in resolve_brands(stg).collect()}
     assert got.pop("TORRRANE") == "TORRANE" and all(brand == entity for brand, entity in got.items()) and len(got) == 6
+
+
+def test_mode_model_learns_a_mode_set_by_countries(spark):
+    # made-up rows: the mode follows the country in nine of ten rows, and offices hold all countries alike
+    modes = {"CHINA": "BARCO", "BRASIL": "CAMION", "JAPON": "AVION"}
+    rows = [("OFICINA", c, c, "UNIDAD", "01010101", mode if k % 10 else "TREN", k) for c, mode in modes.items() for k in range(300)]
+    raw = spark.createDataFrame(rows, "aduana string, pais_origen string, pais_procedenciadestino string, "
+                                      "unidad_medida_estadistica string, posicion string, medio_transporte string, item long")
+    found = analytics.transport_mode_evaluation(raw).first()
+    assert found.accuracy > 0.8 > 0.5 > found.baseline_accuracy
+
+
+def test_every_item_gets_a_unit_value_profile(spark):
+    rows = [("01010101", "UNIDAD", None, "A", Decimal("5")), ("02020202", "LITRO", "CHINA", None, Decimal("-3"))]
+    rows += [("01020304", "UNIDAD", "CHINA", "A", Decimal(100 + k)) for k in range(6)]
+    stg = spark.createDataFrame([(*r[:4], 2024, "ENERO", Decimal(1), r[4]) for r in rows],
+                                "hs_code string, measurement_name string, country_origin string, customs_name string, "
+                                "year long, month_name string, quantity decimal(24,6), usd_fob decimal(24,6)")
+    found = {r.hs_code: r for r in analytics.unit_value_anomaly_model(stg).collect()}
+    assert analytics.unit_value_anomaly_model(stg).count() == 8
+    assert found["01020304"].profile == "code_unit" and found["01010101"].profile == "chapter_unit"
+    assert found["02020202"].profile == "all_items" and found["02020202"].score is None and found["02020202"].flagged

@@ -76,13 +76,13 @@ SUPPORTS = (1, 3, 10, 30)
 
 def select_back_off(labeled: DataFrame, label: str = "label", margin: float = 0.005,
                     levels: list[list[str]] = MODE_LEVELS) -> tuple[int, int]:
-    """Choose the first back-off level and support threshold on a validation split of ``labeled``.
+    """Choose the first back-off level and support threshold on a validation split of ``labeled`` by its ``row_hash``.
 
     All candidates are scored in one aggregation over the validation rows.  A more
     specific start than the office level is kept only if it beats the office level by
     ``margin`` in accuracy, so extra features must earn their place.
     """
-    fit_part, val_part = split_by_hash(labeled, MODE_FEATURES + [label], 0.75, seed=11)
+    fit_part, val_part = split_by_hash(labeled, ["row_hash"], 0.75, seed=11)
     joined = attach_levels(val_part, fit_mode_model(fit_part, label, levels), levels)
     cands = [(s, m) for s in range(len(levels)) for m in SUPPORTS]
     row = joined.agg(*[F.avg((choice(s, m, len(levels)) == F.col(label)).cast("double")).alias(f"a{s}_{m}")
@@ -129,38 +129,39 @@ def model_overall(model: list[DataFrame]) -> str | None:
 
 # ---------------------------------------------------------------- forecasting
 def linear_trend_forecast(series: DataFrame, keys: Sequence[str], month: str, value: str, horizon: int = 3,
-                          window_months: int = 24) -> DataFrame:
-    """Least-squares trend over each series' last ``window_months`` months (gaps count 0), projected ahead.
+                          half_life: float = 12.0) -> DataFrame:
+    """Weighted least-squares trend over each series' whole history (gaps count 0), projected ahead.
 
-    The fit uses only sums (n, Σt, Σy, Σt², Σty) per series, so it is one aggregation.
+    A month weighs half as much as one ``half_life`` months later.  The fit uses only
+    weighted sums (1, t, y, t², ty) per series, so it is one aggregation.
     """
     keys = list(keys)
     span = series.groupBy(*keys).agg(F.min(month).alias("first"), F.max(month).alias("last_own"))
     # the latest month of any series, over the small table of series spans
     grid = span.withColumn("last_all", F.max("last_own").over(Window.partitionBy()))
     grid = grid.select(*keys, "last_all", F.explode(F.sequence(
-        F.greatest(F.col("first"), F.add_months("last_all", -(window_months - 1))), F.col("last_all"),
-        F.expr("interval 1 month"))).alias(month))
+        F.col("first"), F.col("last_all"), F.expr("interval 1 month"))).alias(month))
     filled = grid.join(series.select(*keys, month, value), [*keys, month], "left").withColumn(
         "y", F.coalesce(F.col(value).cast("double"), F.lit(0.0)))
     t = F.months_between(F.col(month), F.col("last_all")).cast("double")
-    fit = filled.withColumn("t", t).groupBy(*keys, "last_all").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("y")).alias("sty"))
+    w = F.pow(F.lit(2.0), F.col("t") / half_life)
+    fit = filled.withColumn("t", t).withColumn("w", w).groupBy(*keys, "last_all").agg(
+        F.count(F.lit(1)).alias("n_months"), F.sum("w").alias("n"), F.sum(F.expr("w * t")).alias("st"),
+        F.sum(F.expr("w * y")).alias("sy"), F.sum(F.expr("w * t * t")).alias("stt"), F.sum(F.expr("w * t * y")).alias("sty"))
     den = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(den != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / den).otherwise(F.lit(0.0))
+    slope = F.when(F.col("n_months") > 1, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / den).otherwise(F.lit(0.0))
     fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n"))
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     return ahead.select(*keys, F.add_months("last_all", F.col("h")).alias("date_id"), F.col("h").alias("horizon"),
                         F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * F.col("h")).alias("forecast_fob"),
-                        F.col("slope").alias("trend_per_month"), F.col("n").alias("n_months_fit"))
+                        F.col("slope").alias("trend_per_month"), F.col("n_months").alias("n_months_fit"))
 
 
 # ---------------------------------------------------------------- unit-value anomalies
-def robust_profile(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 1000) -> DataFrame:
-    """Per group: n, approximate median of ``value`` and approximate median absolute deviation."""
+def robust_profile(df: DataFrame, keys: Sequence[str], value: str, enough: int = 1, accuracy: int = 1000) -> DataFrame:
+    """Per group of at least ``enough`` rows: n, approximate median of ``value`` and of the distances from it."""
     keys = list(keys)
     med = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(value, 0.5, accuracy).alias("med"))
-    dev = (df.join(med, keys).withColumn("__d", F.abs(F.col(value) - F.col("med")))
-           .groupBy(*keys).agg(F.percentile_approx("__d", 0.5, accuracy).alias("mad")))
-    return med.join(dev, keys)
+    med = bounded_broadcast(med.where(F.col("n") >= enough))
+    return (df.join(med, keys).groupBy(*keys, "n", "med")
+            .agg(F.percentile_approx(F.abs(F.col(value) - F.col("med")), 0.5, accuracy).alias("mad")))

@@ -11,6 +11,7 @@ from tradestar.operators.entity import resolve_brands
 from tradestar.operators.graph import pagerank
 from tradestar.plans.reports import unit_values
 from tradestar.plans.star import date_id, with_direction
+from tradestar.session import bounded_broadcast, materialize
 
 
 def approx_distinct_brands_by_month(stg: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -50,8 +51,12 @@ def brand_entity_resolution(stg: DataFrame) -> DataFrame:
 
 
 def mode_features(raw: DataFrame) -> DataFrame:
-    """Transport-mode features and labels of raw rows, cleaned as staging cleans them."""
+    """Transport-mode features and labels of raw rows, cleaned as staging cleans them.
+
+    ``row_hash`` is taken over the whole raw row, for splits that don't depend on features or label alone.
+    """
     return raw.select(
+        F.xxhash64(*raw.columns).alias("row_hash"),
         F.col("aduana").alias("customs_name"),
         strip_country_prefix("pais_origen").alias("country_origin"),
         strip_country_prefix("pais_procedenciadestino").alias("country_origin_destination"),
@@ -82,13 +87,13 @@ def transport_mode_evaluation(raw: DataFrame, train_fraction: float = 0.8) -> Da
     Model selection sees only the training rows; the test rows are used once, here.
     """
     labeled = mode_features(raw).where(F.col("label").isNotNull())
-    train, test = models.split_by_hash(labeled, models.MODE_FEATURES + ["label"], train_fraction)
+    train, test = models.split_by_hash(labeled, ["row_hash"], train_fraction)
     start, min_support = models.select_back_off(train)
     return models.mode_accuracy(test, models.fit_mode_model(train), min_support=min_support, start=start)
 
 
 def monthly_value_forecast(rows: DataFrame, regimes: DataFrame, horizon: int = 3) -> DataFrame:
-    """Next months' FOB value per tariff chapter and direction from a 24-month linear trend."""
+    """Next months' FOB value per tariff chapter and direction from a linear trend that weighs recent months more."""
     df = with_direction(rows, regimes).where(F.col("date_id").isNotNull() & F.col("hs_code").isNotNull()
                                              & F.col("direction").isin("IMPORTACION", "EXPORTACION"))
     monthly = df.groupBy(F.substring("hs_code", 1, 2).alias("chapter"), "direction", "date_id").agg(
@@ -96,24 +101,34 @@ def monthly_value_forecast(rows: DataFrame, regimes: DataFrame, horizon: int = 3
     return models.linear_trend_forecast(monthly, ["chapter", "direction"], "date_id", "fob", horizon)
 
 
-def unit_value_anomaly_model(stg: DataFrame, min_group: int = 20, min_fallback: int = 5,
-                             threshold: float = 3.5) -> DataFrame:
-    """Score each item's log unit value against its group's median and MAD, backing off to code and unit."""
-    uv = unit_values(stg).where(F.col("unit_value") > 0).withColumn("lv", F.log(F.col("unit_value")))
-    fine_keys = ["hs_code", "measurement_name", "country_origin", "customs_name"]
-    coarse_keys = ["hs_code", "measurement_name"]
-    fine = models.robust_profile(uv.where(F.col("country_origin").isNotNull() & F.col("customs_name").isNotNull()),
-                                 fine_keys, "lv").where(F.col("n") >= min_group)
-    coarse = models.robust_profile(uv, coarse_keys, "lv").where(F.col("n") >= min_fallback)
-    f = fine.select(*fine_keys, F.col("med").alias("f_med"), F.col("mad").alias("f_mad"))
-    c = coarse.select(*coarse_keys, F.col("med").alias("c_med"), F.col("mad").alias("c_mad"))
-    scored = uv.join(f, fine_keys, "left").join(c, coarse_keys, "left")
-    use_fine = F.col("f_med").isNotNull()
-    med = F.when(use_fine, F.col("f_med")).otherwise(F.col("c_med"))
-    mad = F.when(use_fine, F.col("f_mad")).otherwise(F.col("c_mad"))
-    score = F.abs(F.col("lv") - med) / (F.lit(1.4826) * mad + F.lit(1e-6))
-    out = scored.where(med.isNotNull()).select(
-        *fine_keys, "year", "month_name", "quantity", "usd_fob", "unit_value",
-        F.exp(med).alias("typical_unit_value"), score.alias("score"),
-        F.when(use_fine, F.lit("code_unit_origin_office")).otherwise(F.lit("code_unit")).alias("profile"))
-    return out.withColumn("flagged", F.col("score") > threshold)
+# Profiles of unit values, most specific first, with the items each needs; the last takes what is left.
+UNIT_VALUE_PROFILES = {
+    "code_unit_origin_office": (["hs_code", "measurement_name", "country_origin", "customs_name"], 20),
+    "code_unit": (["hs_code", "measurement_name"], 5),
+    "chapter_unit": (["chapter", "measurement_name"], 5),
+    "unit": (["measurement_name"], 5),
+    "all_items": (["everything"], 1),
+}
+
+
+def unit_value_anomaly_model(stg: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """Score each item's log unit value against the median and spread (MAD) of the items most like it.
+
+    One row per item with a code, a unit, an amount and a positive quantity.  Its profile is
+    the most specific of ``UNIT_VALUE_PROFILES`` that has enough items.  Unit values of 0 or
+    less have no logarithm: their score is NULL and they are flagged.
+    """
+    columns = ["hs_code", "measurement_name", "country_origin", "customs_name", "year", "month_name", "quantity", "usd_fob", "unit_value"]
+    items = materialize(unit_values(stg).select(
+        *columns, F.when(F.col("unit_value") > 0, F.log("unit_value")).alias("lv"),
+        F.substring("hs_code", 1, 2).alias("chapter"), F.lit(True).alias("everything")))
+    scored = items
+    for name, (keys, enough) in UNIT_VALUE_PROFILES.items():
+        profile = models.robust_profile(items.where(F.col("lv").isNotNull()), keys, "lv", enough)
+        found = F.struct("med", "mad", F.lit(name).alias("profile")).alias(name)
+        scored = scored.join(bounded_broadcast(profile.select(*keys, found)), keys, "left")
+    best = F.coalesce(*[F.col(name) for name in UNIT_VALUE_PROFILES])
+    score = F.abs(F.col("lv") - F.col("best.med")) / (F.lit(1.4826) * F.col("best.mad") + F.lit(1e-6))
+    return scored.select(*columns, "lv", best.alias("best")).select(
+        *columns, F.exp("best.med").alias("typical_unit_value"), score.alias("score"), "best.profile",
+        F.coalesce(score > threshold, F.lit(True)).alias("flagged"))

@@ -493,14 +493,14 @@ def transport_mode_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_value_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Next three months' FOB value per chapter and direction from a 24-month trend."""
+    """Next three months' FOB value per chapter and direction from a trend over the whole history that weighs recent months more."""
     from tradestar.plans import analytics
 
     return analytics.monthly_value_forecast(trade_rows(spark, base_dir), regimes_table(spark, base_dir))
 
 
 def unit_value_anomaly_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every usable item scored against the robust unit-value profile of its group."""
+    """Every item with a unit value, scored against the profile of the items most like it."""
     from tradestar.plans import analytics
 
     return analytics.unit_value_anomaly_model(staging_rows(spark, base_dir))
