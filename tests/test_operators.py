@@ -77,3 +77,9 @@ def test_sketches_within_their_bounds(spark):
         for p, got in zip([0.5, 0.9, 0.99], r.q):
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(rk - p * n) for rk in ranks) <= 0.01 * n + 1
+
+
+def test_rows_of_a_hot_code_are_ranked_in_several_tasks(spark):
+    rows = spark.range(30_000).selectExpr("'1' hs_code", "'a' rubro", "'b' desc_capitulo", "'c' desc_partida")
+    parts = rank_by_completeness(rows).groupBy(F.spark_partition_id().alias("part")).agg(F.count("*").alias("n")).collect()
+    assert sum(r.n for r in parts) == 30_000 and max(r.n for r in parts) < 30_000

@@ -76,6 +76,10 @@ def best_described(df: DataFrame, key: str = "hs_code", rubro: str = "rubro", ch
                     F.col("b.h").alias(heading)))
 
 
+# Rows that one piece of a counted tuple expands to at most.
+PIECE_ROWS = 10_000
+
+
 def rank_by_completeness(df: DataFrame, key: str = "hs_code", rubro: str = "rubro", chapter: str = "desc_capitulo",
                          heading: str = "desc_partida", chunks: int = 64, ranges: int | None = None) -> DataFrame:
     """Number the rows of each key 1, 2, ... from best to worst described.
@@ -87,7 +91,8 @@ def rank_by_completeness(df: DataFrame, key: str = "hs_code", rubro: str = "rubr
     chunk), so Spark's sampled boundaries split a key with many distinct descriptions
     over several tasks, and stored, so every branch below sees the same ranges.  Running
     counts are taken per (range, key), the few per-range totals give each range its
-    offset within the key, and the ranks of each chunk are regenerated with ``sequence``.
+    offset within the key.  The ranks of a chunk are cut into pieces of bounded length, which
+    are dealt over all tasks before ``sequence`` regenerates their rows.
     """
     spark = df.sparkSession
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(chunks))
@@ -106,11 +111,12 @@ def rank_by_completeness(df: DataFrame, key: str = "hs_code", rubro: str = "rubr
     offsets = bounded_broadcast(offsets)
     cond = (ranged["__pid"] == offsets["__p"]) & ranged[key].eqNullSafe(offsets["__key"])
     upto = ranged.join(offsets, cond, "left").withColumn("upto", F.col("__off") + F.col("__upto"))
-    return upto.select(
-        key, rubro, chapter, heading,
-        F.explode(F.sequence((F.col("upto") - F.col("n") + 1).cast("int"), F.col("upto").cast("int")))
-        .alias("row_rank"),
-    )
+    starts = F.sequence(F.col("upto") - F.col("n") + 1, F.col("upto"), F.lit(PIECE_ROWS).cast("bigint"))
+    pieces = (upto.select(key, rubro, chapter, heading, "upto", F.explode(starts).alias("__from"))
+              .repartition(n_ranges, F.col(key), F.col("__from")))
+    last = F.least("upto", F.col("__from") + F.lit(PIECE_ROWS - 1))
+    return pieces.select(key, rubro, chapter, heading,
+                         F.explode(F.sequence(F.col("__from").cast("int"), last.cast("int"))).alias("row_rank"))
 
 
 def filter_first_rank(ranked: DataFrame, rank: str = "row_rank") -> DataFrame:

@@ -52,11 +52,15 @@ FROM r GROUP BY 1""")
 def repeated_rows_report(raw: DataFrame) -> DataFrame:
     """Per load period: rows, distinct rows, extra copies and the largest copy count.
 
-    Rows are grouped on all columns (NULL equal to NULL); the load period is one of
-    them, so groups spread over the periods and map-side combining folds copies early.
+    Copies agree in all columns, NULL equal to NULL.  Only the load period and two 64-bit
+    hashes of the row cross the network; the chance that any two different rows among a
+    trillion of one period share both hashes is below one in 10**14.
     """
-    cols = [f.name for f in RAW_SCHEMA.fields]
-    copies = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("c"))
+    # hashes skip NULLs, so which columns are NULL is hashed as well
+    cols = [F.col(f.name) for f in RAW_SCHEMA.fields]
+    row = [*cols, *[c.isNull() for c in cols]]
+    copies = (raw.select("load_period", F.xxhash64(*row).alias("h"), F.xxhash64(F.lit("again"), *row).alias("again"))
+              .groupBy("load_period", "h", "again").agg(F.count(F.lit(1)).alias("c")))
     return copies.groupBy("load_period").agg(
         F.sum("c").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"),
         (F.sum("c") - F.count(F.lit(1))).cast("bigint").alias("n_extra"), F.max("c").cast("bigint").alias("max_copies"))
