@@ -111,8 +111,8 @@ def test_headers_and_drift(spark):
     cols = ex.drop_optional_columns(lines).first().columns
     assert cols == ["año", "mes", "fob_dolar", "nro_despacho", "fob_dolar", "operacion"]
     d = ex.header_drift(lines).first()
-    assert d.extra == ["nro_despacho"] and d.duplicated == ["fob_dolar"] and d.reordered is True
-    assert "anio" not in d.missing and "operacion" not in d.missing and d.missing[0] == "destinacion"
+    assert d.extra == ["año", "nro_despacho"] and d.duplicated == ["fob_dolar"] and d.reordered is True
+    assert "anio" in d.missing and "operacion" not in d.missing and d.missing[0] == "destinacion"
 
 
 def test_file_without_a_period_in_its_name_is_not_loaded(spark):

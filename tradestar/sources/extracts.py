@@ -103,29 +103,20 @@ def header_drift(lines: DataFrame, optional: tuple[str, ...] = OPTIONAL_COLUMNS)
     raw_cols = F.array(*[F.lit(c) for c in RAW_SOURCE_COLUMNS])
     opt = F.array(*[F.lit(o) for o in optional])
     heads = extract_headers(lines)
-    bound = F.transform("names", lambda n: _alias_expr(n))
-    heads = heads.withColumn("bound", bound)
-    present = F.filter("bound", lambda n: F.array_contains(raw_cols, n))
+    present = F.filter("names", lambda n: F.array_contains(raw_cols, n))
     firsts = F.array_distinct(present)
     in_order = F.array_sort(F.transform(firsts, lambda n: F.array_position(raw_cols, n)))
     dup_names = F.filter(F.array_distinct("names"), lambda n: F.size(F.filter("names", lambda m: m == n)) > 1)
     return heads.select(
         "file_name",
-        F.filter(raw_cols, lambda c: ~F.array_contains(F.col("bound"), c)).alias("missing"),
-        F.array_distinct(F.filter("bound", lambda n: ~F.array_contains(raw_cols, n) & ~F.array_contains(opt, n)))
+        F.filter(raw_cols, lambda c: ~F.array_contains(F.col("names"), c)).alias("missing"),
+        F.array_distinct(F.filter("names", lambda n: ~F.array_contains(raw_cols, n) & ~F.array_contains(opt, n)))
         .alias("extra"),
         F.array_sort(dup_names).alias("duplicated"),
         (F.transform(firsts, lambda n: F.array_position(raw_cols, n)) != in_order).alias("reordered"),
     )
 
 
-def _alias_expr(name: Column) -> Column:
-    out = name
-    for src, dst in HEADER_ALIASES.items():
-        out = F.when(name == src, F.lit(dst)).otherwise(out)
-    return out
-
-
 # ---------------------------------------------------------------- records
 def _states_after(df: DataFrame, partition: list[str], order: str) -> DataFrame:
     """Quote state after each row, for either state before the partition: ``after0`` and ``after1``.
