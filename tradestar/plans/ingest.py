@@ -13,6 +13,7 @@ import logging
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,9 @@ from tradestar.operators.quality import QualityCheckFailed, failed_checks, quali
 from tradestar.plans import star
 from tradestar.sources import extracts as ex
 from tradestar.sources.storage import (
+    empty_periods,
     materialize_view,
+    missing_path,
     period_literal,
     read_raw,
     replace_periods,
@@ -86,7 +89,8 @@ def load_extract_lines(lines: DataFrame, raw_dir: str, archive_dir: str, report_
 
     Writes the per-file line report (dropped, rejected, loaded) first, then the rows of
     files within the bad-record budget into the raw table, then the CSV archive of each
-    loaded period read back from the raw table.  Returns the loaded rows as stored.
+    loaded period read back from the raw table.  A period none of whose files passes the
+    budget is left without rows.  Returns the loaded rows as stored.
     """
     spark = lines.sparkSession
     with ex.ParsedExtracts(lines) as parsed:
@@ -97,12 +101,17 @@ def load_extract_lines(lines: DataFrame, raw_dir: str, archive_dir: str, report_
     stored_report = spark.read.parquet(report_dir)
     names = lines.select("file_name").distinct()
     report = stored_report.join(names, "file_name", "left_semi")
-    status = report.select("period", "file_name", "loaded").collect()
+    status = report.select("period", "file_name", "loaded", "n_loaded").collect()
     periods = sorted({r.period for r in status if r.period is not None})
     for r in status:
         if not r.loaded:
             log.warning("extract %s exceeds the bad-record budget and was not loaded", r.file_name)
     stored = read_raw(spark, raw_dir)
+    refused = sorted(set(periods) - {r.period for r in status if r.n_loaded})
+    stale = stored.where(F.col("load_period").isin(refused)).select("load_period").distinct().collect() if refused else []
+    if stale:
+        empty_periods(spark, raw_dir, archive_dir, [r.load_period for r in stale])
+        stored = read_raw(spark, raw_dir)
     if periods:
         loaded = stored.where(F.col("load_period").isin(periods))
         write_archive(loaded, archive_dir)
@@ -141,11 +150,10 @@ def build_star(raw: DataFrame, countries: DataFrame, build_dir: str) -> dict[str
     ``raw`` is read once; every model below is planned from that same DataFrame, whose
     file listing is fixed when it was read, so all tables come from one snapshot.  The
     dimensions are stored first and the fact is built from the stored dimensions, so its
-    ids are exactly those of the published dimensions.  Staging is published as a view.
+    ids are exactly those of the published dimensions.  No published view changes here.
     """
     spark = raw.sparkSession
     stg = star.staging(raw)
-    materialize_view(stg, "staging")
     dims = star.build_dimensions(stg)
     stored = {}
     for name, df in (("dim_customs", dims.customs), ("dim_transports", dims.transports),
@@ -164,18 +172,24 @@ def current_build(spark: SparkSession, warehouse_dir: str) -> str | None:
     """The folder of the published star, or None before the first publish."""
     try:
         rows = spark.read.json(f"{warehouse_dir}/_current").orderBy(F.col("published_at").desc()).limit(1).collect()
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if missing_path(error):
+            return None
+        raise
     return rows[0].build_dir if rows else None
 
 
-def publish(spark: SparkSession, warehouse_dir: str, build_dir: str) -> None:
-    """Make a stored build current: append a pointer record and point the views at it."""
+def publish(spark: SparkSession, warehouse_dir: str, build_dir: str, raw: DataFrame) -> None:
+    """Make a stored build current: append a pointer record and point the views at it.
+
+    ``raw`` is the snapshot the build was made from; the staging view cleans it when read.
+    """
     now = dt.datetime.now(dt.timezone.utc).isoformat()
     spark.createDataFrame([(build_dir, now)], "build_dir string, published_at string") \
         .coalesce(1).write.mode("append").json(f"{warehouse_dir}/_current")
     for name in MODEL_NAMES:
-        spark.read.parquet(f"{build_dir}/{name}").createOrReplaceTempView(name)
+        materialize_view(spark.read.parquet(f"{build_dir}/{name}"), name)
+    materialize_view(star.staging(raw), "staging")
 
 
 def checked_publish(raw: DataFrame, countries: DataFrame, warehouse_dir: str,
@@ -197,7 +211,7 @@ def checked_publish(raw: DataFrame, countries: DataFrame, warehouse_dir: str,
         if raise_on_failure:
             raise QualityCheckFailed(f"{len(failures)} checks failed: {failures}")
         return report, False
-    publish(spark, warehouse_dir, build_dir)
+    publish(spark, warehouse_dir, build_dir, raw)
     return report, True
 
 

@@ -20,6 +20,14 @@ from pyspark.sql import DataFrame
 FETCH_SCHEMA = "load_period date, url string, path string, n_bytes bigint"
 
 
+def copy_whole(response, target, chunk: int = 8192) -> None:
+    """Copy a response's body; raises ``OSError`` if it ends before the length its header announces."""
+    shutil.copyfileobj(response, target, chunk)
+    announced = response.headers.get("Content-Length")
+    if announced is not None and target.tell() != int(announced):
+        raise OSError(f"transfer ended after {target.tell()} of {announced} bytes")
+
+
 def fetch_extracts(manifest: DataFrame, dest_dir: str, name_column: str = "archive_name", parallelism: int | None = None,
                    timeout: float = 300.0, chunk: int = 8192) -> DataFrame:
     """Download every ``url`` of the manifest to ``dest_dir/<name>``; returns one row per file."""
@@ -30,9 +38,14 @@ def fetch_extracts(manifest: DataFrame, dest_dir: str, name_column: str = "archi
             for lp, url, name in zip(pdf["load_period"], pdf["url"], pdf[name_column]):
                 final = os.path.join(dest_dir, name)
                 tmp = os.path.join(dest_dir, f"_{uuid.uuid4().hex}-{name}")
-                with urllib.request.urlopen(url, timeout=timeout) as resp, open(tmp, "wb") as fh:
-                    shutil.copyfileobj(resp, fh, chunk)
-                os.replace(tmp, final)
+                try:
+                    with urllib.request.urlopen(url, timeout=timeout) as resp, open(tmp, "wb") as fh:
+                        copy_whole(resp, fh, chunk)
+                    os.replace(tmp, final)
+                except BaseException:
+                    if os.path.exists(tmp):
+                        os.remove(tmp)
+                    raise
                 out.append((lp, url, final, os.path.getsize(final)))
             yield pd.DataFrame(out, columns=["load_period", "url", "path", "n_bytes"])
 

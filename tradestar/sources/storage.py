@@ -7,8 +7,10 @@ touches other periods; appending adds files without deduplication.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,15 +33,28 @@ def raw_columns_in_order(df: DataFrame) -> DataFrame:
     return df.select(*RAW_SOURCE_COLUMNS, "load_period")
 
 
+def by_period(rows: DataFrame) -> DataFrame:
+    """Rows gathered by load period before a write, so a period gets few files; large periods keep several tasks."""
+    return raw_columns_in_order(rows).hint("rebalance", "load_period")
+
+
 def replace_periods(rows: DataFrame, raw_dir: str) -> None:
     """Write rows into the raw table, replacing exactly the periods they carry."""
-    (raw_columns_in_order(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_period(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_period").parquet(raw_dir))
 
 
+def empty_periods(spark: SparkSession, raw_dir: str, archive_dir: str, periods: Sequence[dt.date]) -> None:
+    """Overwrite stored periods, and their archives, with no rows."""
+    nothing = spark.createDataFrame([], RAW_SOURCE_SCHEMA)
+    for period in periods:
+        nothing.write.mode("overwrite").parquet(f"{raw_dir}/load_period={period}")
+        nothing.write.mode("overwrite").options(**ARCHIVE_CSV_OPTIONS).csv(f"{archive_dir}/load_period={period}")
+
+
 def sink_raw_append(rows: DataFrame, raw_dir: str) -> None:
     """Append rows to the raw table without deduplication."""
-    raw_columns_in_order(rows).write.mode("append").partitionBy("load_period").parquet(raw_dir)
+    by_period(rows).write.mode("append").partitionBy("load_period").parquet(raw_dir)
 
 
 def read_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -53,7 +68,7 @@ def write_archive(rows: DataFrame, archive_dir: str) -> None:
 
     Amounts come out with a decimal point; empty strings are written like NULL.
     """
-    (raw_columns_in_order(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_period(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**ARCHIVE_CSV_OPTIONS).option("emptyValue", "").option("nullValue", "")
      .partitionBy("load_period").csv(archive_dir))
 
@@ -73,6 +88,11 @@ def load_csv_autodetect(spark: SparkSession, paths: Sequence[str] | str) -> Data
             .csv(paths if isinstance(paths, str) else list(paths)))
 
 
+def missing_path(error: AnalysisException) -> bool:
+    """Whether reading failed only because nothing is stored at the path yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a model as a named view other models can read."""
     df.createOrReplaceTempView(name)
