@@ -146,3 +146,11 @@ def test_empty_tables(spark):
     for result in (near_copies.near_copy_groups(none), line_chunks.drop_repeated_lines(none), mixing.mix_sources(none),
                    disclosure.find_personal_data(none), contamination.find_contamination(none, none.selectExpr("doc_id item_id", "text"))):
         assert result.count() == 0
+
+
+def test_frequent_passage_split_over_parts_stays_in_one_place(spark, monkeypatch):
+    monkeypatch.setattr(line_chunks, "PLACES_PER_PART", 2)
+    passage = f"{prose(3, 30)}\n{prose(4, 30)}"
+    found = line_chunks.drop_repeated_lines(table(spark, [f"{prose(50 + k, 20)}\n{passage}" for k in range(9)])).collect()
+    assert sorted(r.lines_removed for r in found) == [0] + [2] * 8
+    assert [r.doc_id for r in found if passage in r.text] == [0]

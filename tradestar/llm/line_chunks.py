@@ -17,6 +17,8 @@ from tradestar.session import bounded_broadcast
 CHUNK_WORDS = 12
 # Repeated runs with fewer words stay: they are short notices, headings and closing lines.
 MIN_RUN_WORDS = 30
+# Places of one chunk that are compared with its original in one group.
+PLACES_PER_PART = 1_000
 
 
 def _document_key(documents: DataFrame) -> list[Column]:
@@ -51,10 +53,14 @@ def repeated_runs(documents: DataFrame, min_run_words: int = MIN_RUN_WORDS, chun
     """Runs of lines that occur earlier, byte for byte: document, text_hash, first and past line, words."""
     place = F.struct("document", "text_hash", "first")
     chunks = line_chunks(documents, chunk_words).withColumn("chunk_hash", F.xxhash64("text"))
-    again = chunks.groupBy("chunk_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("chunk_hash")
-    suspects = chunks.join(bounded_broadcast(again), "chunk_hash")
-    originals = suspects.groupBy("chunk_hash", "text").agg(F.min(place).alias("original"))
-    repeats = (suspects.join(originals, ["chunk_hash", "text"]).where(place != F.col("original"))
+    again = (chunks.groupBy("chunk_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+             .select("chunk_hash", F.ceil(F.col("n") / PLACES_PER_PART).alias("parts")))
+    # the places of a frequent chunk are split into parts, and each part gets its own row of the original
+    suspects = (chunks.join(bounded_broadcast(again), "chunk_hash")
+                .withColumn("part", F.pmod(F.xxhash64("document", "text_hash"), F.col("parts"))))
+    originals = (suspects.groupBy("chunk_hash", "text").agg(F.min(place).alias("original"), F.max("parts").alias("parts"))
+                 .select("chunk_hash", "text", "original", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")))
+    repeats = (suspects.join(originals, ["chunk_hash", "text", "part"]).where(place != F.col("original"))
                .select("document", "text_hash", "first", "past", "words"))
     # within an unbroken run, the first line less the lines of the repeats before it is constant
     before = Window.partitionBy("document", "text_hash").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
