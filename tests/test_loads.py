@@ -12,7 +12,7 @@ import pytest
 from tradestar.customs import RAW_SCHEMA
 from tradestar.operators.quality import QualityCheckFailed
 from tradestar.plans import audits, ingest
-from tradestar.sources import fetch, storage
+from tradestar.sources import extracts, fetch, storage
 from tradestar.streaming import landing
 
 LINE_SCHEMA = "file_name string, landed_at timestamp, line_no long, line string"
@@ -62,6 +62,7 @@ def test_only_a_clean_build_changes_the_published_views(spark):
     ingest.checked_publish(_raw(spark, aduana="PUERTO"), countries, warehouse)
     assert ingest.current_build(spark, warehouse) != first
     assert [r.customs_name for r in spark.table("dim_customs").collect()] == ["PUERTO"]
+    assert [r.customs_name for r in ingest.open_star(spark.newSession(), warehouse)["dim_customs"].collect()] == ["PUERTO"]
 
 
 def test_an_extract_landed_in_pieces_is_refused(spark):
@@ -89,3 +90,43 @@ def test_rows_with_nulls_in_other_columns_are_not_copies(spark):
     rows = _raw(spark, marca_item="A").unionAll(_raw(spark, marca_subitem="A")).unionAll(_raw(spark, marca_item="A"))
     report = audits.repeated_rows_report(rows).first()
     assert (report.n_rows, report.n_distinct, report.n_extra, report.max_copies) == (3, 2, 1, 2)
+
+
+def test_lines_of_split_files_are_numbered_in_order(spark):
+    folder = Path(tempfile.mkdtemp())
+    texts = {f"{name}.csv": [f"{name} {k} {'x' * (k % 50)}" for k in range(n)] for name, n in (("a", 3000), ("b", 1), ("c", 700))}
+    for name, lines in texts.items():
+        (folder / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        found = extracts.read_extract_files(spark, [f"file://{folder}"]).orderBy("file_name", "line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [(r.file_name, r.line_no, r.line) for r in found] == [(n, k + 1, line) for n, lines in texts.items() for k, line in enumerate(lines)]
+
+
+def test_published_files_reach_the_fact(spark):
+    source, work = Path(tempfile.mkdtemp()), tempfile.mkdtemp()
+    names = ["import-export_2024_ENERO_000.csv", "import-export_2024_ENERO_001.csv"]
+    for k, name in enumerate(names):
+        (source / name).write_text(f"OPERACION,AÑO,MES,FOB DOLAR\nIMPORTACION,2024,ENERO,{k + 5}\n", encoding="utf-8")
+    storage.replace_periods(_raw(spark).unionAll(_raw(spark, load_period=dt.date(2023, 12, 1), fob_dolar=Decimal(3))), f"{work}/raw")
+    manifest = spark.createDataFrame([(dt.date(2024, 1, 1), f"file://{source}/{n}", n) for n in names], "load_period date, url string, archive_name string")
+    countries = spark.createDataFrame([(1, "CHINA", "Asia")], "country_id long, country_name string, continent string")
+    for _ in range(2):
+        fact = ingest.publisher_to_star(manifest, countries, f"{work}/raw", work)["fact_trade"]
+        assert sorted(int(r.usd_fob) for r in fact.collect()) == [3, 5, 6]
+
+
+def test_corrections_replace_months_whose_files_are_all_good(spark):
+    raw, reports = f"{tempfile.mkdtemp()}/raw", f"{tempfile.mkdtemp()}/reports"
+    january, february, march = (f"import-export_2024_{month}_000.csv" for month in ("ENERO", "FEBRERO", "MARZO"))
+    ones = ["IMPORTACION,2024,ENERO,1"] * 2
+    first = _lines(spark, january, ones).unionAll(_lines(spark, february, ones)).unionAll(_lines(spark, march, ones))
+    ingest.load_extract_lines(first, raw, f"{raw}-archive", reports)
+    fixed = (_lines(spark, january, [ones[0], "IMPORTACION,2024,ENERO,4", "IMPORTACION,2024,ENERO,4"])
+             .unionAll(_lines(spark, february, ones)).unionAll(_lines(spark, february.replace("000", "001"), ["IMPORTACION,2024,ENERO,S/D"] * 101)))
+    for n_old, n_same, fob in ((2, 1, 2), (3, 3, 9)):
+        found = [tuple(r)[1:] for r in ingest.apply_reissued_extracts(fixed, raw, reports).orderBy("load_period").collect()]
+        assert found == [(n_old, 3, n_same, fob, 9, True), (2, 2, 2, 2, 2, False)]
+    assert storage.read_raw(spark, raw).count() == 3 + 2 + 2

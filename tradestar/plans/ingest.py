@@ -17,10 +17,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradestar.customs import MONTH_NAMES
+from tradestar.customs import BAD_RECORD_BUDGET, MONTH_NAMES, RAW_SOURCE_COLUMNS
 from tradestar.operators.quality import QualityCheckFailed, failed_checks, quality_report
 from tradestar.plans import star
+from tradestar.session import materialize
 from tradestar.sources import extracts as ex
+from tradestar.sources.fetch import fetch_extracts
 from tradestar.sources.storage import (
     empty_periods,
     materialize_view,
@@ -140,6 +142,41 @@ def backfill_periods(lines: DataFrame, first: str, last: str, raw_dir: str, arch
                       res.report.where(F.col("period").between(lo, hi)))
 
 
+def apply_reissued_extracts(lines: DataFrame, raw_dir: str, report_dir: str) -> DataFrame:
+    """Replace months of the raw table by corrected extracts, and report what each correction changed.
+
+    A month is replaced as a whole when each of its files is within the bad-record budget;
+    otherwise it stays as it was.  The line report of every file goes to ``report_dir``.
+    Returns one row for each re-issued month: its rows before, the good rows of its new
+    files, how many rows both have (every copy paired once), both FOB values, and whether
+    the month was replaced.
+    """
+    spark = lines.sparkSession
+    with ex.ParsedExtracts(lines) as parsed:
+        files = materialize(parsed.report().withColumn("period", ex.file_period("file_name")))
+        corrected = materialize(parsed.rows(budget=(1 << 63) - 1))
+    (files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(report_dir))
+    months = (files.where("period is not null").groupBy(F.col("period").alias("load_period"))
+              .agg((F.max("n_bad") <= BAD_RECORD_BUDGET).alias("applied")))
+    periods = [r.load_period for r in months.collect()]
+    old = read_raw(spark, raw_dir).where(F.col("load_period").isin(periods))
+    columns = ["load_period", *RAW_SOURCE_COLUMNS]
+    both = old.select(*columns, F.lit(True).alias("was")).unionAll(corrected.select(*columns, F.lit(False).alias("was")))
+    equal = both.groupBy(*columns).agg(
+        F.count_if("was").alias("n_old"), F.count_if(~F.col("was")).alias("n_new"),
+        F.sum(F.when(F.col("was"), F.col("fob_dolar"))).alias("old"), F.sum(F.when(~F.col("was"), F.col("fob_dolar"))).alias("new"))
+    changes = equal.groupBy("load_period").agg(
+        F.sum("n_old").alias("n_old"), F.sum("n_new").alias("n_new"), F.sum(F.least("n_old", "n_new")).alias("n_same"),
+        F.sum("old").cast("decimal(34,6)").alias("usd_fob_old"), F.sum("new").cast("decimal(34,6)").alias("usd_fob_new"))
+    # stored before the table changes, as it tells the state before
+    report = materialize(months.join(changes, "load_period", "left").na.fill(0, ["n_old", "n_new", "n_same"]).select(
+        "load_period", "n_old", "n_new", "n_same", "usd_fob_old", "usd_fob_new", "applied"))
+    accepted = {r.load_period: r.n_new for r in report.where("applied").collect()}
+    replace_periods(corrected.where(F.col("load_period").isin(list(accepted))), raw_dir)
+    empty_periods(spark, raw_dir, None, [period for period, n_new in accepted.items() if not n_new])
+    return report
+
+
 # ---------------------------------------------------------------- star build and publishing
 MODEL_NAMES = ["dim_customs", "dim_transports", "dim_measurements", "dim_dates", "dim_hs_code", "fact_trade"]
 
@@ -179,6 +216,14 @@ def current_build(spark: SparkSession, warehouse_dir: str) -> str | None:
     return rows[0].build_dir if rows else None
 
 
+def open_star(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
+    """The tables of the published star by name, found from storage alone, so any session can open them."""
+    build_dir = current_build(spark, warehouse_dir)
+    if build_dir is None:
+        raise ValueError(f"no star has been published in {warehouse_dir}")
+    return {name: spark.read.parquet(f"{build_dir}/{name}") for name in MODEL_NAMES}
+
+
 def publish(spark: SparkSession, warehouse_dir: str, build_dir: str, raw: DataFrame) -> None:
     """Make a stored build current: append a pointer record and point the views at it.
 
@@ -226,3 +271,17 @@ def monthly_flow(lines: DataFrame, period: str, base_raw: DataFrame, countries:
     p = period_literal(period)
     raw = base_raw.where(F.col("load_period") != p).unionByName(res.rows.select(*base_raw.columns))
     return checked_publish(raw, countries, f"{work_dir}/warehouse", raise_on_failure)
+
+
+def publisher_to_star(manifest: DataFrame, countries: DataFrame, raw_dir: str, work_dir: str) -> dict[str, DataFrame]:
+    """Fetch the files a manifest lists, load them into the raw table and rebuild the star from all of it.
+
+    The months of the fetched files are replaced in ``raw_dir``; other months stay.  Extracts,
+    archives, line reports and the star go to ``work_dir``, a folder on a mount all executors share.
+    """
+    spark = manifest.sparkSession
+    fetched = fetch_extracts(manifest, f"{work_dir}/landed").select("path").collect()
+    if fetched:
+        lines = ex.read_extract_files(spark, [f"file://{r.path}" for r in fetched])
+        load_extract_lines(lines, raw_dir, f"file://{work_dir}/archive", f"file://{work_dir}/reports")
+    return build_star(read_raw(spark, raw_dir), countries, f"file://{work_dir}/star")

@@ -651,6 +651,22 @@ def pipeline_end_to_end_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return report
 
 
+def dashboard_from_stored_star_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build and publish the star once, then answer the dashboards from its stored tables alone."""
+    from tradestar.plans import ingest
+    from tradestar.session import scratch_dir
+
+    warehouse, raw = scratch_dir(spark, "dashboard"), raw_table(spark, base_dir)
+    ingest.build_star(raw, countries_table(spark, base_dir), f"{warehouse}/star")
+    ingest.publish(spark, warehouse, f"{warehouse}/star", raw)
+    return reports.dashboard_totals(ingest.open_star(spark, warehouse), regimes_table(spark, base_dir))
+
+
+def trade_price_volume_index_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price and volume index of imports and exports for each year."""
+    return reports.trade_price_volume_index(staging_rows(spark, base_dir), regimes_table(spark, base_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB) of the jobs above
 _MONTH_CASE = """CASE {c} WHEN 'ENERO' THEN 1 WHEN 'FEBRERO' THEN 2 WHEN 'MARZO' THEN 3 WHEN 'ABRIL' THEN 4
   WHEN 'MAYO' THEN 5 WHEN 'JUNIO' THEN 6 WHEN 'JULIO' THEN 7 WHEN 'AGOSTO' THEN 8 WHEN 'SEPTIEMBRE' THEN 9

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradestar.operators.quantiles import exact_median
-from tradestar.plans.star import lookup_side, with_continent, with_direction, with_star_sql
+from tradestar.plans.star import date_id, lookup_side, with_continent, with_direction, with_star_sql
 from tradestar.session import bounded_broadcast
 
 MONEY = "decimal(34,6)"
@@ -462,3 +462,69 @@ def merchandise_term_search(stg: DataFrame, term: str = "MOTOR") -> DataFrame:
 MERCHANDISE_TERM_SEARCH_SQL = with_star_sql("""
 SELECT hs_code, count(*) AS n_items, sum(usd_fob) AS usd_fob FROM staging
 WHERE regexp_matches(upper(merchandise), '(^|[^\\pL\\p{Nd}])MOTOR([^\\pL\\p{Nd}]|$)') GROUP BY 1""")
+
+
+# ---------------------------------------------------------------- dashboard_from_stored_star
+def dashboard_totals(models: dict[str, DataFrame], regimes: DataFrame) -> DataFrame:
+    """Monthly totals by direction, office, transport mode and sector, from the stored star; NULL groups kept."""
+    rows = with_direction(models["fact_trade"], regimes)
+    for model, key, name in (("dim_customs", "customs_id", "customs_name"), ("dim_transports", "transport_id", "transport_type"),
+                             ("dim_hs_code", "hs_code", "rubro")):
+        rows = rows.join(lookup_side(models[model].select(key, name)), key, "left")
+    amounts = ("usd_fob", "usd_freight", "usd_insurance", "usd_totals")
+    return rows.groupBy("date_id", "direction", "customs_name", "transport_type", "rubro").agg(
+        F.count(F.lit(1)).alias("n_items"), *[_sum(c).alias(c) for c in amounts])
+
+
+DASHBOARD_FROM_STORED_STAR_SQL = with_star_sql("""
+SELECT f.date_id, r.operation AS direction, c.customs_name, t.transport_type, h.rubro, count(*) AS n_items,
+  sum(f.usd_fob) AS usd_fob, sum(f.usd_freight) AS usd_freight, sum(f.usd_insurance) AS usd_insurance,
+  sum(f.usd_totals) AS usd_totals
+FROM fact_trade f
+LEFT JOIN customs_regimes r ON f.operation_id = r.operation_id
+LEFT JOIN dim_customs c ON f.customs_id = c.customs_id
+LEFT JOIN dim_transports t ON f.transport_id = t.transport_id
+LEFT JOIN dim_hs_code h ON f.hs_code = h.hs_code
+GROUP BY 1, 2, 3, 4, 5""")
+
+
+# ---------------------------------------------------------------- trade_price_volume_index
+def trade_price_volume_index(stg: DataFrame, regimes: DataFrame) -> DataFrame:
+    """Each year's change in import and export value, split into a price and a volume part.
+
+    A good is a tariff code and unit.  Goods traded this year and the year before are matched;
+    their unit values give the Fisher price index, and the rest of the change is volume.
+    """
+    rows = with_direction(stg.withColumn("year", F.year(date_id(stg))), regimes).where(
+        "hs_code is not null and measurement_name is not null and usd_fob > 0 and quantity > 0 and year is not null "
+        "and direction in ('IMPORTACION', 'EXPORTACION')")
+    good = ["direction", "hs_code", "measurement_name"]
+    yearly = rows.groupBy(*good, "year").agg(F.sum("usd_fob").alias("value"), F.sum("quantity").alias("quantity"))
+    v, q = F.col("value").cast("double"), F.col("quantity").cast("double")
+    by_year = Window.partitionBy(*good).orderBy("year")
+    matched = F.lag("year").over(by_year) == F.col("year") - 1
+    pairs = yearly.select("direction", "year", "value", v.alias("v1"), q.alias("q1"),
+                          F.when(matched, F.lag(v).over(by_year)).alias("v0"), F.when(matched, F.lag(q).over(by_year)).alias("q0"))
+    v0, v1 = F.sum("v0"), F.sum(F.when(F.col("v0").isNotNull(), F.col("v1")))
+    price = F.sqrt(F.sum(F.expr("v1 / q1 * q0")) / v0 * (v1 / F.sum(F.expr("v0 / q0 * q1"))))
+    return pairs.groupBy("direction", "year").agg(
+        _sum("value").alias("usd_fob"), price.alias("price_index"), (v1 / v0 / price).alias("volume_index"),
+        F.coalesce(v1 / F.sum("v1"), F.lit(0.0)).alias("coverage"))
+
+
+_YEARLY_GOODS = """(SELECT r.operation AS direction, year(f.date_id) AS year, f.hs_code, f.measurement_id,
+    sum(f.usd_fob) AS v, sum(f.quantity) AS q
+  FROM fact_trade f JOIN customs_regimes r ON f.operation_id = r.operation_id
+  JOIN dim_measurements m ON f.measurement_id = m.measurement_id
+  WHERE f.hs_code IS NOT NULL AND m.measurement_name IS NOT NULL AND f.usd_fob > 0 AND f.quantity > 0
+    AND f.date_id IS NOT NULL AND r.operation IN ('IMPORTACION', 'EXPORTACION')
+  GROUP BY 1, 2, 3, 4)"""
+TRADE_PRICE_VOLUME_INDEX_SQL = with_star_sql(f"""
+SELECT direction, year, usd_fob, price_index, v1 / v0 / price_index AS volume_index, coalesce(v1 / usd_fob, 0) AS coverage
+FROM (
+  SELECT a.direction, a.year, sum(a.v) AS usd_fob, sum(b.v)::DOUBLE AS v0, (sum(a.v) FILTER (b.v IS NOT NULL))::DOUBLE AS v1,
+    sqrt(sum(a.v::DOUBLE / a.q::DOUBLE * b.q::DOUBLE) / sum(b.v)::DOUBLE
+      * (sum(a.v) FILTER (b.v IS NOT NULL))::DOUBLE / sum(b.v::DOUBLE / b.q::DOUBLE * a.q::DOUBLE)) AS price_index
+  FROM {_YEARLY_GOODS} a LEFT JOIN {_YEARLY_GOODS} b
+    ON a.direction = b.direction AND a.hs_code = b.hs_code AND a.measurement_id = b.measurement_id AND a.year = b.year + 1
+  GROUP BY 1, 2)""")

@@ -8,8 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Lookup sides at or below this many rows are broadcast; larger ones are shuffle-joined.
+# Lookup sides within both bounds are broadcast; larger ones are shuffle-joined.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
 def build_session(master: str | None = None, app_name: str = "tradestar", **conf: str) -> SparkSession:
@@ -72,14 +73,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, store: bool = True) -> DataFrame:
-    """Broadcast a lookup side only if its measured row count is within ``max_rows``.
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, store: bool = True,
+                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast a lookup side only if its measured rows and their size as text are within bounds.
 
-    With ``store`` the side is checkpointed first, so the count is of the stored rows and
+    With ``store`` the side is checkpointed first, so the measure is of the stored rows and
     the later join reads them instead of recomputing the side (for sides derived from
     large inputs, such as dimensions).  Without it, the side is counted as it is (for
-    small stored lookup tables).  Above the bound the side is joined by shuffle.
+    small stored lookup tables).  Above a bound the side is joined by shuffle.
     """
     side = materialize(df) if store else df
-    n = side.limit(max_rows + 1).count()
-    return F.broadcast(side) if n <= max_rows else side
+    text_bytes = F.octet_length(F.to_json(F.struct("*"))).cast("long")
+    n, size = side.agg(F.count(F.lit(1)), F.coalesce(F.sum(text_bytes), F.lit(0))).first()
+    return F.broadcast(side) if n <= max_rows and size <= max_bytes else side

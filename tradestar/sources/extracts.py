@@ -15,7 +15,7 @@ and a file with more than the budget of bad records loads nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradestar.customs import (
@@ -36,7 +36,7 @@ from tradestar.functions.cleaning import (
     parse_decimal_comma,
     parse_integer,
 )
-from tradestar.session import bounded_broadcast
+from tradestar.session import bounded_broadcast, materialize
 
 # Lines per block of the running quote-parity scan; a block is one window partition.
 DEFAULT_BLOCK = 1 << 17
@@ -69,6 +69,26 @@ def split_fields(text: str | Column) -> Column:
     return F.transform(raw, lambda f: F.when(f.startswith('"'), content(f)).otherwise(f))
 
 
+# ---------------------------------------------------------------- files
+def read_extract_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The physical lines of extract files, numbered from 1: file_name, landed_at, line_no, line.
+
+    Large files are read by several tasks.  Each task numbers the lines of its block as it
+    reads them, and the line counts of the blocks before it give the place in the file.
+    Lines end in LF or CRLF; file names must differ, whatever their folders.
+    """
+    lines = materialize(spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("read_at"),
+        F.regexp_replace("value", r"\r\z", "").alias("line")))
+    blocks = lines.groupBy("file_name", "block").agg(F.min("read_at").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1
+    blocks = bounded_broadcast(blocks.select("file_name", "block", shift.alias("shift")))
+    return lines.join(blocks, ["file_name", "block"]).select(
+        "file_name", "landed_at", (F.col("read_at") + F.col("shift")).alias("line_no"), "line")
+
+
 # ---------------------------------------------------------------- headers
 def extract_headers(lines: DataFrame) -> DataFrame:
     """One row per file: raw header texts, cleaned names and field count."""

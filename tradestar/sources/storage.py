@@ -44,12 +44,13 @@ def replace_periods(rows: DataFrame, raw_dir: str) -> None:
      .partitionBy("load_period").parquet(raw_dir))
 
 
-def empty_periods(spark: SparkSession, raw_dir: str, archive_dir: str, periods: Sequence[dt.date]) -> None:
-    """Overwrite stored periods, and their archives, with no rows."""
+def empty_periods(spark: SparkSession, raw_dir: str, archive_dir: str | None, periods: Sequence[dt.date]) -> None:
+    """Overwrite stored periods, and their archives if there are any, with no rows."""
     nothing = spark.createDataFrame([], RAW_SOURCE_SCHEMA)
     for period in periods:
         nothing.write.mode("overwrite").parquet(f"{raw_dir}/load_period={period}")
-        nothing.write.mode("overwrite").options(**ARCHIVE_CSV_OPTIONS).csv(f"{archive_dir}/load_period={period}")
+        if archive_dir:
+            nothing.write.mode("overwrite").options(**ARCHIVE_CSV_OPTIONS).csv(f"{archive_dir}/load_period={period}")
 
 
 def sink_raw_append(rows: DataFrame, raw_dir: str) -> None:
