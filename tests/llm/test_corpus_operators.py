@@ -154,3 +154,14 @@ def test_frequent_passage_split_over_parts_stays_in_one_place(spark, monkeypatch
     found = line_chunks.drop_repeated_lines(table(spark, [f"{prose(50 + k, 20)}\n{passage}" for k in range(9)])).collect()
     assert sorted(r.lines_removed for r in found) == [0] + [2] * 8
     assert [r.doc_id for r in found if passage in r.text] == [0]
+
+
+def test_columns_named_like_added_ones(spark):
+    documents = table(spark, ODD)
+    for name in ("copy", "copies", "taken_id", "size", "lines_removed", "runs", "row", "lines", "group_id", "bands"):
+        documents = documents.withColumn(name, F.lit("own"))
+    mixed = mixing.take_copies(documents)
+    assert {(r.copies, r.taken_id) for r in mixed.collect()} == {("own", "own")} and sorted(mixed.columns) == sorted({*documents.columns, "copy"})
+    lines = line_chunks.drop_repeated_lines(documents)
+    assert {(r.runs, r.row, r.lines) for r in lines.collect()} == {("own",) * 3} and lines.columns.count("lines_removed") == 1
+    assert near_copies.keep_one_of_each(documents).columns == documents.columns

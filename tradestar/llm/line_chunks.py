@@ -76,8 +76,9 @@ def drop_repeated_lines(documents: DataFrame, min_run_words: int = MIN_RUN_WORDS
     Reads doc_id and text and keeps all columns.  The earliest place of a passage, by doc_id
     and then by line, keeps it.  A text of which nothing is left becomes empty; null and empty
     texts stay as they are.  Rows equal in doc_id and text count as one document and keep or
-    lose the same lines.
+    lose the same lines.  A column ``lines_removed`` of the documents is replaced.
     """
+    documents = documents.drop("lines_removed")
     runs = (repeated_runs(documents, min_run_words, chunk_words).groupBy("document", "text_hash")
             .agg(F.array_sort(F.collect_list(F.struct("first", "past"))).alias("runs")))
     key = _document_key(documents)

@@ -89,7 +89,11 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
 
 
 def take_copies(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
-    """The mix itself: every taken document with all its columns, once for each copy."""
+    """The mix itself: every taken document with all its columns, once for each copy, numbered in ``copy``.
+
+    A column ``copy`` of the documents is replaced.
+    """
     taken = mix_sources(documents, weights, max_copies).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies")
     joined = documents.join(taken, documents["doc_id"] == taken["taken_id"])
-    return joined.select(*[documents[c] for c in documents.columns], F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    kept = [documents[f"`{c}`"] for c in documents.columns if c != "copy"]
+    return joined.select(*kept, F.explode(F.sequence(F.lit(1).cast("long"), taken["copies"])).alias("copy"))
