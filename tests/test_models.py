@@ -99,3 +99,13 @@ def test_every_item_gets_a_unit_value_profile(spark):
     assert analytics.unit_value_anomaly_model(stg).count() == 8
     assert found["01020304"].profile == "code_unit" and found["01010101"].profile == "chapter_unit"
     assert found["02020202"].profile == "all_items" and found["02020202"].score is None and found["02020202"].flagged
+
+
+def test_suggested_codes_beat_the_most_frequent_code_of_the_heading(spark):
+    rows = jobs.staging_rows(spark, data_dir()).withColumn("drawn", F.pmod(F.xxhash64("*"), F.lit(5)) == 0).where("hs_code is not null")
+    held_out = rows.where("drawn").withColumn("truth", F.replace("hs_code", F.lit("."), F.lit("")))
+    right = [analytics.suggest_codes(rows.where("not drawn"), held_out, *evidence).agg(F.avg((F.col("truth") == F.col("suggested_code")).cast("int"))).first()[0]
+             for evidence in ((), ((("desc_partida",),),))]
+    assert right[0] > right[1] + 0.05
+    nothing = analytics.suggest_codes(rows.where("false"), held_out.limit(3)).select("suggested_code", "confidence").collect()
+    assert [tuple(r) for r in nothing] == [(None, 0.0)] * 3

@@ -132,3 +132,40 @@ def unit_value_anomaly_model(stg: DataFrame, threshold: float = 3.5) -> DataFram
     return scored.select(*columns, "lv", best.alias("best")).select(
         *columns, F.exp("best.med").alias("typical_unit_value"), score.alias("score"), "best.profile",
         F.coalesce(score > threshold, F.lit(True)).alias("flagged"))
+
+
+# What a tariff code is learned from, most specific first; the most frequent code of all is left for the rest.
+CODE_EVIDENCE = (("merchandise", "desc_partida"), ("merchandise",), ("desc_partida",))
+
+
+def suggest_codes(coded: DataFrame, items: DataFrame, evidence: tuple[tuple[str, ...], ...] = CODE_EVIDENCE) -> DataFrame:
+    """Add ``suggested_code`` and ``confidence`` (0 to 1) to items, learned from coded ones.
+
+    An item gets the most frequent code of the coded items that share its descriptions, by
+    the first kind of evidence that has any.  The suggestion is NULL only without coded items.
+    """
+    code = F.replace("hs_code", F.lit("."), F.lit(""))
+    counts = materialize(coded.where("hs_code is not null").groupBy("merchandise", "desc_partida", code.alias("code"))
+                         .agg(F.count(F.lit(1)).alias("n")))
+
+    def most_frequent(*keys: str) -> DataFrame:
+        known = counts.dropna(subset=list(keys)) if keys else counts
+        best = known.groupBy(*keys, "code").agg(F.sum("n").alias("n")).groupBy(*keys).agg(
+            F.max(F.struct("n", "code")).alias("top"), F.sum("n").alias("all"))
+        return best.select(*keys, F.col("top.code").alias("code"), (F.col("top.n") / (F.col("all") + 1)).alias("confidence"))
+
+    overall = most_frequent().first()
+    guesses = []
+    for level, keys in enumerate(evidence):
+        guesses.append(f"guess_{level}")
+        items = items.join(bounded_broadcast(most_frequent(*keys).select(*keys, F.struct("code", "confidence").alias(guesses[-1]))), list(keys), "left")
+    otherwise = F.struct(F.lit(overall.code).cast("string").alias("code"), F.lit(overall.confidence).cast("double").alias("confidence"))
+    return (items.withColumn("guess", F.coalesce(*guesses, otherwise))
+            .withColumn("suggested_code", F.col("guess.code")).withColumn("confidence", F.coalesce("guess.confidence", F.lit(0.0)))
+            .drop("guess", *guesses))
+
+
+def tariff_code_suggestion(stg: DataFrame) -> DataFrame:
+    """A tariff code for each item declared without one."""
+    items = stg.where("hs_code is null").select("merchandise", "desc_subitem", "desc_partida", "usd_fob")
+    return suggest_codes(stg, items).select(*items.columns, "suggested_code", "confidence")

@@ -662,6 +662,13 @@ def dashboard_from_stored_star_job(spark: SparkSession, base_dir: str) -> DataFr
     return reports.dashboard_totals(ingest.open_star(spark, warehouse), regimes_table(spark, base_dir))
 
 
+def tariff_code_suggestion_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A suggested tariff code, with its confidence, for each item declared without one."""
+    from tradestar.plans import analytics
+
+    return analytics.tariff_code_suggestion(staging_rows(spark, base_dir))
+
+
 def trade_price_volume_index_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price and volume index of imports and exports for each year."""
     return reports.trade_price_volume_index(staging_rows(spark, base_dir), regimes_table(spark, base_dir))
