@@ -67,6 +67,16 @@ def test_near_copies_equal_brute_force(spark):
     assert [groups[k] for k in range(len(texts))] == expected
 
 
+def test_near_copies_among_texts_with_common_passages(spark):
+    # 240 texts that are 0.75 alike, and for the last 60 of them one more text each at 0.81
+    def text(k, own):
+        return " ".join([prose(7, 604), *[f"own{k}x{n}" for n in range(own)], *[f"other{k}x{n}" for n in range(100 - own)]])
+
+    texts = [text(k, 100) for k in range(240)] + [text(k, 28) for k in range(180, 240)]
+    groups = {r.doc_id: r.group_id for r in near_copies.near_copy_groups(table(spark, texts)).collect()}
+    assert [groups[k] for k in range(300)] == [*range(240), *range(180, 240)]
+
+
 def test_repeated_passages_keep_their_first_place(spark):
     passage = "\n".join(prose(k, 18) for k in (11, 12, 13))
     texts = [*ODD[:5], f"own start\n{passage}\nown end", f"another\nbeginning {prose(14, 20)}\n{passage}", "notice\nAll rights reserved.", "All rights reserved."]

@@ -9,6 +9,8 @@ place with a probability equal to their weighted Jaccard similarity.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,6 +27,8 @@ SIMILARITY = 0.8
 BANDS = 20
 BAND_PLACES = 4
 PAIRS_PER_TASK = 5_000
+# Shingles are counted in this many cells to tell common from rare ones.
+COUNT_CELLS = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -117,6 +121,49 @@ def _verified(documents: DataFrame, pairs: DataFrame, similarity: float) -> Data
     return pairs.join(left, "a").join(right, "b").where(bag_overlap("bag_a", "bag_b") >= similarity).select("a", "b")
 
 
+def _cell_counts(bags: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total = np.zeros(COUNT_CELLS, np.int64)
+    for batch in bags:
+        for bag in batch["bag"]:
+            np.add.at(total, np.frombuffer(bag, np.uint32) % COUNT_CELLS, 1)
+    cells = np.flatnonzero(total)
+    yield pd.DataFrame({"cell": cells, "n": total[cells]})
+
+
+def _sharing_rare_shingles(documents: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of members (id, group) of different groups, with all that reach the similarity among them.
+
+    With the shingles of all texts in one order, two similar texts share one among the first few
+    of each.  Rare shingles come first, so texts that have only common passages in common are no pair.
+    """
+    bags = materialize(documents.select(F.col("doc_id").alias("id"), "text").join(bounded_broadcast(members), "id").select("id", "group", text_bag("text").alias("bag")))
+    cells = bags.select("bag").mapInPandas(_cell_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
+    counts = np.zeros(COUNT_CELLS, np.int64)
+    counts[cells["cell"]] = cells["n"]
+    shared_counts = documents.sparkSession.sparkContext.broadcast(counts)
+
+    @F.pandas_udf("array<struct<shingle: long, place: int>>")
+    def rarest(bags: pd.Series) -> pd.Series:
+        def first(bag: bytes) -> list[dict]:
+            shingles = np.frombuffer(bag, np.uint32)
+            order = np.lexsort((shingles, shared_counts.value[shingles % COUNT_CELLS]))
+            n = len(shingles) - int(np.ceil(similarity * len(shingles) - 1e-6)) + 1
+            return [{"shingle": int(shingle), "place": k} for k, shingle in enumerate(shingles[order[:n]])]
+
+        return bags.map(first)
+
+    size = (F.octet_length("bag") / 4).cast("long")
+    first = materialize(bags.select("id", "group", size.alias("size"), F.explode(rarest("bag")).alias("rare")).select("id", "group", "size", "rare.*"))
+    across = first.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("across")).where("across").select("shingle")
+    first = materialize(first.join(across, "shingle"))
+    # the smaller text of a pair shares at least 2s / (1 + s) of its shingles, so fewer of its first ones will do
+    least = F.ceil(F.col("size") * (2 * similarity / (1 + similarity)) - 1e-6)
+    smaller = first.where(F.col("place") <= F.col("size") - least).select("shingle", F.col("id").alias("b"), F.col("group").alias("group_b"), F.col("size").alias("size_b"))
+    in_order = F.struct("size_b", "b") < F.struct(F.col("size").alias("size_b"), F.col("id").alias("b"))
+    alike = (F.col("group") != F.col("group_b")) & in_order & (F.col("size_b") >= F.col("size") * similarity - 1e-6)
+    return first.join(smaller, "shingle").where(alike).select(F.col("id").alias("a"), "b").distinct()
+
+
 def near_copy_groups(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row for each document: doc_id, group_id (the smallest doc_id of its group) and group_size.
 
@@ -128,7 +175,8 @@ def near_copy_groups(documents: DataFrame, similarity: float = SIMILARITY) -> Da
     In every band, texts are compared with a leader, the one that shares its bands with the most
     texts: the original of a group of copies.  As long as a round finds a new link, the next
     compares texts not yet linked with the next leader, so a group of thousands costs a few
-    comparisons a text and never all its pairs.
+    comparisons a text and never all its pairs.  Texts of different groups that still share a
+    band then are compared wherever their rarest shingles allow the similarity.
     """
     documents = documents.where("doc_id is not null")
     key = F.coalesce(F.md5("text"), F.concat(F.lit("null "), F.col("doc_id").cast("string")))
@@ -163,6 +211,13 @@ def near_copy_groups(documents: DataFrame, similarity: float = SIMILARITY) -> Da
         components = materialize(connected_components(links)).withColumnRenamed("node", "id")
         members = banded.join(components, "id", "left").select("id", "band", "company", F.coalesce("component", "id").alias("group"))
 
+    mixed = rest.groupBy("band").agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed")
+    untested = materialize(rest.join(mixed, "band").select("id", "group").distinct())
+    if not untested.isEmpty():
+        pairs = materialize(_sharing_rare_shingles(documents, untested, similarity))
+        pairs = pairs.coalesce(1 + pairs.count() // PAIRS_PER_TASK)
+        components = materialize(connected_components(links.unionAll(_verified(documents, pairs, similarity)))).withColumnRenamed("node", "id")
+
     groups = ids.join(components, "id", "left").select("id", F.coalesce("component", "id").alias("group"))
     merged = texts.select("text_key", "id").join(groups, "id", "left").select("text_key", F.coalesce("group", "id").alias("group_id"))
     grouped = keyed.select("doc_id", "text_key").join(merged, "text_key").select("doc_id", "group_id")
