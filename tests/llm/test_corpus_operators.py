@@ -131,6 +131,14 @@ def test_identifiers_and_disclosing_words(spark):
     assert marked == [["Zanzibarius"]] * 5 and not spans[0] and len(spans) == len(texts)
 
 
+def test_disclosing_words_far_from_the_identifier(spark):
+    # invented names and addresses
+    texts = [f"Quillonia {prose(30 + k, 60)} q@ex.org {prose(40 + k, 60)} quillonia" for k in range(4)] + ["later Quillonia left"] + ["later left"] * 60
+    spans = {r.doc_id: r.spans for r in disclosure.find_personal_data(table(spark, texts)).collect()}
+    marked = [[texts[k][s["first"]:s["past"]] for s in spans[k]] for k in range(6)]
+    assert marked == [["Quillonia", "q@ex.org", "quillonia"]] * 4 + [["Quillonia"], []]
+
+
 def test_fingerprints_follow_order_and_edits(spark):
     a = prose(21, 300)
     texts = [*ODD, a, a, a[:-60] + prose(22, 10), prose(23, 300)]

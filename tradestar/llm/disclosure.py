@@ -1,40 +1,36 @@
 """Personal data, and the words that give it away.
 
 Identifiers with a fixed form (e-mail and IP addresses, card and phone numbers) are found by
-pattern.  Words near an identifier can reveal it too: how much a word tells about an identifier
-is their pointwise mutual information over the corpus, as a share of the information the
-identifier itself holds.  Words above a threshold are marked next to that identifier.
+pattern.  Words of the same documents can reveal an identifier too: how much a word tells about
+it is their pointwise mutual information over the corpus, as a share of the information the
+identifier itself holds.  Words above a threshold are marked wherever they stand.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from hashlib import blake2b
 from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from tradestar.session import materialize
+from tradestar.session import bounded_broadcast, materialize
 
 KINDS = ("email", "ip", "card", "phone", "term")
 # A word is disclosing if it tells this share of what there is to know about an identifier ...
 DISCLOSURE = 0.9
-# ... and was seen beside it in this many different surroundings.
+# ... and stands with it in this many different texts.
 MIN_SURROUNDINGS = 3
-# Characters on either side of an identifier in which words are looked at.
-REACH = 80
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\W\d_]{3,}")
-_FOUND = ("spans array<struct<kind: int, first: int, past: int>>, "
-          "nearby array<struct<identifier: string, surroundings: long, term: string, first: int, past: int>>")
+_SPANS = ArrayType(StructType().add("kind", "integer").add("first", "integer").add("past", "integer"))
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -69,60 +65,89 @@ def find_identifiers(text: str | None) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _nearby(text: str, identifiers: list[tuple[int, int, int]]) -> Iterator[tuple[str, int, str, int, int]]:
-    """Words beside each identifier, outside all identifiers, with a hash of what surrounds it."""
-    for first, _, past in identifiers:
-        start = max(0, first - REACH)
-        around = text[start : past + REACH]
-        words = [(m[0].lower(), start + m.start(), start + m.end()) for m in _WORD.finditer(around)
-                 if not any(a < start + m.end() and start + m.start() < b for a, _, b in identifiers)]
-        said = " ".join(word for word, _, _ in words).encode("utf-8", "replace")
-        surroundings = int.from_bytes(blake2b(said, digest_size=8).digest(), "big", signed=True)
-        for word, a, b in words:
-            yield text[first:past].lower(), surroundings, word, a, b
+def _other_words(text: str) -> Iterator[tuple[str, int, int]]:
+    """Words outside all identifiers, in lower case, with their places."""
+    done, identifiers = 0, [(first, past) for first, _, past in find_identifiers(text)]
+    for m in _WORD.finditer(text):
+        while done < len(identifiers) and identifiers[done][1] <= m.start():
+            done += 1
+        if not any(first < m.end() and m.start() < past for first, past in identifiers[done : done + len(KINDS)]):
+            yield m[0].lower(), m.start(), m.end()
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _terms_outside(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: sorted({word for word, _, _ in _other_words(text or "")}), na_action=None)
+
+
+@F.pandas_udf(_SPANS)
+def _places(texts: pd.Series, terms: pd.Series) -> pd.Series:
+    def places(text: str, telling: set[str]) -> list[dict]:
+        return [{"kind": KINDS.index("term"), "first": a, "past": b} for word, a, b in _other_words(text) if word in telling]
+
+    return pd.Series([places(text, set(telling)) for text, telling in zip(texts, terms)], dtype=object)
 
 
 def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE, min_surroundings: int = MIN_SURROUNDINGS) -> DataFrame:
     """One row for each document: doc_id and ``spans``, an array of (first, kind, past) in order.
 
     Reads doc_id and text; other columns are ignored.  ``kind`` is a position in KINDS and the
-    positions are code points.  Null and empty texts have no spans.  Rows equal in doc_id and
-    text share their disclosing words; rows without a doc_id have identifiers only.
+    positions are code points.  Null and empty texts have no spans.  A disclosing word is marked
+    at every place outside an identifier, in documents without the identifier too.
     """
-    @F.pandas_udf(_FOUND)
+    @F.pandas_udf(StructType().add("spans", _SPANS).add("identifiers", ArrayType(StringType())))
     def find(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             identifiers = find_identifiers(text)
             rows.append(([{"kind": kind, "first": first, "past": past} for first, kind, past in identifiers],
-                         [dict(zip(("identifier", "surroundings", "term", "first", "past"), word)) for word in _nearby(text, identifiers)] if identifiers else []))
-        return pd.DataFrame(rows, columns=["spans", "nearby"])
-
-    found = materialize(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), find("text").alias("found"))
-                        .select("doc_id", "text_hash", "found.*"))
-    words = found.select("doc_id", "text_hash", F.explode("nearby").alias("word")).select("doc_id", "text_hash", "word.*")
-    telling = disclosing_terms(documents, found.count(), words, disclosure, min_surroundings)
-    marked = (words.join(telling, ["identifier", "term"]).groupBy("doc_id", "text_hash")
-              .agg(F.collect_set(F.struct(F.lit(KINDS.index("term")).alias("kind"), "first", "past")).alias("terms")))
-    spans = F.concat("spans", F.coalesce("terms", F.array().cast("array<struct<kind:int,first:int,past:int>>")))
+                         sorted({text[first:past].lower() for first, _, past in identifiers})))
+        return pd.DataFrame(rows, columns=["spans", "identifiers"])
+
+    documents = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_hash"))
+    found = materialize(documents.select("doc_id", "row_hash", F.xxhash64("text").alias("text_hash"), find("text").alias("found"))
+                        .select("doc_id", "row_hash", "text_hash", "found.*"))
+    telling = disclosing_terms(documents, found, disclosure, min_surroundings)
+    concerned = (_spoken(documents).join(bounded_broadcast(telling), "term").groupBy("row_hash").agg(F.collect_set("term").alias("telling")))
+    marked = materialize(documents.select("row_hash", "text").join(bounded_broadcast(concerned), "row_hash")
+                         .select("row_hash", _places("text", "telling").alias("terms"))).dropDuplicates(["row_hash"])
+    spans = F.concat("spans", F.coalesce("terms", F.array().cast(_SPANS)))
     in_order = F.array_sort(F.transform(spans, lambda s: F.struct(s["first"].alias("first"), s["kind"].alias("kind"), s["past"].alias("past"))))
-    return found.join(marked, ["doc_id", "text_hash"], "left").select("doc_id", in_order.alias("spans"))
+    return found.join(marked, "row_hash", "left").select("doc_id", in_order.alias("spans"))
+
+
+def _spoken(documents: DataFrame) -> DataFrame:
+    """The different words of each document: row_hash, term."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))
+    return documents.select("row_hash", F.explode(words).alias("term"))
 
 
-def disclosing_terms(documents: DataFrame, n_documents: int, words: DataFrame, disclosure: float, min_surroundings: int) -> DataFrame:
-    """Pairs (identifier, term) where the term gives the identifier away.
+def disclosing_terms(documents: DataFrame, found: DataFrame, disclosure: float, min_surroundings: int) -> DataFrame:
+    """The terms that give an identifier away.
 
-    With N documents, of which n hold the identifier, t the term and b both side by side, the
-    term tells log(N b / (n t)) of the log(N / n) that the identifier holds.
+    With N documents, of which n hold the identifier, t the term and b both, the term tells
+    log(N b / (n t)) of the log(N / n) that the identifier holds.  As b is at most n, no term in
+    more than N (n / N) ** disclosure documents tells enough, and such terms are left out first.
+    Identifiers that stand in the same documents are counted as one.
     """
-    beside = words.groupBy("identifier", "term", "surroundings").agg(F.count_distinct("doc_id").alias("n"))
-    beside = beside.groupBy("identifier", "term").agg(F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("n_surroundings"))
-    beside = materialize(beside.where(F.col("n_surroundings") >= min_surroundings))
-    holding = words.groupBy("identifier").agg(F.count_distinct("doc_id").alias("n_identifier"))
-    spoken = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("term"))
-    used = spoken.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    share = F.log(n_documents * F.col("n_both") / (F.col("n_identifier") * F.col("n_term"))) / F.log(n_documents / F.col("n_identifier"))
-    return beside.join(holding, "identifier").join(used, "term").where(share >= disclosure).select("identifier", "term")
+    n_documents = found.count()
+    named = found.select("row_hash", "text_hash", F.explode("identifiers").alias("identifier"))
+    holders = F.struct(F.sum(F.shiftright("row_hash", 24)), F.bit_xor("row_hash")).alias("holders")
+    holding = (named.groupBy("identifier").agg(holders, F.count(F.lit(1)).alias("n_identifier"), F.count_distinct("text_hash").alias("n_texts"))
+               .where((F.col("n_texts") >= min_surroundings) & (F.col("n_identifier") < n_documents)))
+    most = F.lit(float(n_documents)) * F.pow(F.col("n_identifier") / F.lit(float(max(n_documents, 1))), F.lit(disclosure)) + 1e-6
+    held = materialize(named.join(bounded_broadcast(holding), "identifier")
+                       .select("row_hash", "text_hash", F.xxhash64("holders").alias("holders"), "n_identifier", most.alias("most")).distinct())
+    highest = held.agg(F.max("most")).first()[0] or 0.0
+    used = (_spoken(documents).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+            .where((F.col("n_term") >= min_surroundings) & (F.col("n_term") <= highest)))
+    terms = (documents.join(bounded_broadcast(held.select("row_hash").distinct()), "row_hash")
+             .select("row_hash", F.explode(_terms_outside("text")).alias("term")).join(bounded_broadcast(used), "term"))
+    both = (terms.join(held, "row_hash").where(F.col("n_term") <= F.col("most")).groupBy("holders", "n_identifier", "term", "n_term")
+            .agg(F.count(F.lit(1)).alias("n_both"), F.count_distinct("text_hash").alias("n_texts")))
+    told = F.log(n_documents * F.col("n_both") / (F.col("n_identifier") * F.col("n_term")))
+    enough = told >= disclosure * F.log(n_documents / F.col("n_identifier")) - 1e-9
+    return both.where((F.col("n_texts") >= min_surroundings) & enough).select("term").distinct()
 
 
 def sanitise(text: Column, spans: Column) -> Column:
