@@ -120,6 +120,20 @@ def test_main_text_keeps_the_article_only():
     assert [main_text.extract_main_text(t, tree) for t in (None, "", "<p>", "<script>x")] == [""] * 4
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<body class='has-sidebar'><article>", "</article><div class=sidebar>Read these other stories too</div>"),
+    ("<body class='has-sidebar'><div>", "</div><div class=sidebar>Read these other stories too</div>"),
+    ("<body><div class='header-fixed'><nav><a href=/>Home</a></nav><article>", "</article><div class=comments><article>I disagree with all this.</article></div></div>"),
+    ("<body><div class='header-fixed'><nav><a href=/>Home</a></nav><div>", "</div></div>"),
+    ("<body><div id=share-page><main>", "</main><footer>About us</footer></div>"),
+    ("<body><form id=page><article>", "</article></form>"),
+])
+def test_main_text_inside_wrappers_named_like_other_regions(before, after):
+    story = prose(8, 60)
+    page = f"{before}<div class='entry-header'><h1>The head line of it</h1></div><p>{story}</p>{after}</body>"
+    assert main_text.extract_main_text(page, main_text.train_block_tree()) == f"The head line of it\n\n{story}"
+
+
 def test_identifiers_and_disclosing_words(spark):
     # invented addresses and numbers
     text = "mail a.b@ex.org, 10.0.0.256 10.0.0.25 card 4111 1111 1111 1111 call +49 (30) 1234567 x@y"

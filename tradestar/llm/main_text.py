@@ -53,13 +53,57 @@ LABELLED_PAGES = [
 ]
 
 
-def _region(name: str, attributes: str, outer: int) -> int:
-    naming = " ".join(_NAMING.findall(attributes)) if "=" in attributes else ""
-    if name in _OTHER_TAGS or (naming and _OTHER_NAMES.search(naming)):
-        return OTHER
-    if name in _CONTENT_TAGS and outer != OTHER:
-        return ARTICLE
-    return OTHER if name == "header" and outer == UNMARKED else outer
+# Regions that name a part of the layout; one that holds most of a page's words is a wrapper around the article.
+_LAYOUT_NAMES = re.compile(r"(?:^|[\s\"'=_-])(?:sidebar|side|header|share|sharing|social|banner|toolbar|topbar)(?=$|[\s\"'_-])", re.I)
+# The heading of an article, as in class="entry-header".
+_OWN_HEADER = re.compile(r"(?<![\w-])(?:entry|post|article|story|content)[_-]+header(?![\w-])", re.I)
+
+
+class _Element:
+    """An open region of a page: its tag, what its class, id and role say, and the words in it."""
+
+    def __init__(self, tag: str, attributes: str, parent: _Element | None):
+        self.tag, self.parent, self.words, self.own_words = tag, parent, 0, 0
+        naming = " ".join(_NAMING.findall(attributes)) if "=" in attributes and tag != "body" else ""
+        self.own_header = bool(naming and _OWN_HEADER.search(naming))
+        naming = _OWN_HEADER.sub("", naming) if self.own_header else naming
+        self.named = bool(naming and _OTHER_NAMES.search(naming))
+        self.layout = self.named and bool(_LAYOUT_NAMES.search(naming))
+        self.wrapper, self.region = False, UNMARKED
+
+    def settle(self) -> None:
+        outer = self.parent.region if self.parent else UNMARKED
+        if not self.wrapper and (self.named or self.tag in _OTHER_TAGS):
+            self.region = OTHER
+        elif self.tag in _CONTENT_TAGS and outer != OTHER:
+            self.region = ARTICLE
+        else:
+            self.region = OTHER if self.tag == "header" and outer == UNMARKED and not (self.own_header or self.wrapper) else outer
+
+
+def _settle_regions(elements: list[_Element]) -> None:
+    """Find the region of every element, parents first, and ignore the names of those around the article.
+
+    The article is the page's <main>, or else its longest <article> if that has more words than
+    the text outside all marked regions.
+    """
+    for element in elements:
+        element.own_words = element.words
+    for element in reversed(elements[1:]):
+        element.parent.words += element.words
+    for element in elements:
+        element.wrapper = element.layout and 2 * element.words > elements[0].words
+        element.settle()
+    inner = [e for e in elements if e.tag == "main"] or [e for e in elements if e.tag == "article"]
+    if not inner or any(e.region == ARTICLE for e in elements):
+        return
+    article = max(inner, key=lambda e: e.words)
+    unmarked = sum(e.own_words for e in elements if e.region == UNMARKED)
+    if article.tag == "main" or article.words > unmarked:
+        while article := article.parent:
+            article.wrapper = True
+        for element in elements:
+            element.settle()
 
 
 def page_blocks(html: str | None) -> list[tuple[int, int, int, str]]:
@@ -68,7 +112,9 @@ def page_blocks(html: str | None) -> list[tuple[int, int, int, str]]:
     Character references are decoded and white space becomes single spaces.  Scripts, styles,
     comments and the like are skipped, to the end of the page if they are not closed.
     """
-    html, blocks, open_regions = html or "", [], [("", UNMARKED)]
+    html, blocks = html or "", []
+    elements = [_Element("", "", None)]
+    open_regions = elements[:]
     parts: list[str] = []
     linked, in_link, position = 0, False, 0
 
@@ -81,7 +127,8 @@ def page_blocks(html: str | None) -> list[tuple[int, int, int, str]]:
     def close_block() -> None:
         nonlocal linked
         if words := "".join(parts).split():
-            blocks.append((open_regions[-1][1], len(words), min(linked, len(words)), " ".join(words)))
+            open_regions[-1].words += len(words)
+            blocks.append((open_regions[-1], len(words), min(linked, len(words)), " ".join(words)))
         parts.clear()
         linked = 0
 
@@ -102,13 +149,15 @@ def page_blocks(html: str | None) -> list[tuple[int, int, int, str]]:
             close_block()
             in_link = False
             if name in _REGIONS and not tag["end"]:
-                open_regions.append((name, _region(name, tag["rest"], open_regions[-1][1])))
-            elif name in _REGIONS and any(name == opened for opened, _ in open_regions):
-                while open_regions.pop()[0] != name:
+                open_regions.append(_Element(name, tag["rest"], open_regions[-1]))
+                elements.append(open_regions[-1])
+            elif name in _REGIONS and any(name == opened.tag for opened in open_regions):
+                while open_regions.pop().tag != name:
                     pass
     add(html[position:])
     close_block()
-    return blocks
+    _settle_regions(elements)
+    return [(element.region, *rest) for element, *rest in blocks]
 
 
 def block_features(blocks: list[tuple]) -> np.ndarray:
