@@ -85,6 +85,16 @@ def test_repeated_passages_keep_their_first_place(spark):
     assert result[6].text == f"another\nbeginning {prose(14, 20)}" and result[6].lines_removed == 3
 
 
+def test_repeated_passages_of_short_lines_go_whole(spark):
+    def lines(seed, n):
+        return [f"{prose(seed, 4)} {seed}x{k} end" for k in range(n)]
+
+    passages = [lines(100 + k, 12) for k in range(12)]
+    texts = ["\n".join([*lines(200 + k, 5), *passages[k % 12], *lines(300 + k, 5)]) for k in range(24)]
+    found = {r.doc_id: r.text for r in line_chunks.drop_repeated_lines(table(spark, texts)).collect()}
+    assert [found[k] for k in range(24)] == texts[:12] + ["\n".join([*lines(200 + k, 5), *lines(300 + k, 5)]) for k in range(12, 24)]
+
+
 def test_mix_meets_targets_and_limits(spark):
     rows = [(k, prose(k, 5 + k % 40), None if k % 7 == 0 else f"s{k % 5}" if k % 3 else "s0") for k in range(900)] + [(900, None, "empty")]
     mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
