@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.conftest import data_dir
 from tradestar.llm import (contamination, disclosure, language, licenses, line_chunks, line_quality, main_text, mixing,
                            near_copies, order_sketch, queries)
@@ -113,6 +114,11 @@ def test_language_is_found_in_held_out_documents(spark):
     assert model.predict("text") == ("und", 0.0) and language.letter_runs("12 ?") is None
 
 
+def test_texts_stay_when_no_document_has_a_language(spark):
+    unlabelled = table(spark, [*ODD[:5], "12 ?"]).withColumn("lang", F.lit(None).cast("string"))
+    assert [(r.doc_id, r.lang) for r in corpus_pipeline.known_language(spark, unlabelled, "").collect()] == [(3, "und"), (4, "und")]
+
+
 def test_quality_separates_held_out_labels(spark):
     scored = queries.document_quality(spark, data_dir()).where("held_out")
     labels = spark.read.parquet(f"{data_dir()}/labels.parquet").where("quality is not null")
