@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradestar.llm import contamination, disclosure, language, line_chunks, line_quality, main_text, mixing, near_copies, order_sketch
+from tradestar.llm import (contamination, disclosure, filter_audit, language, line_chunks, line_quality, main_text, mixing, near_copies,
+                           order_sketch, ranked_search)
 from tradestar.sources.tables import read_table
 
 
@@ -89,3 +90,13 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     field = line_quality.train_quality_field(documents, read_table(spark, base_dir, "labels").where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), line_quality.text_quality(F.col("text"), field).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five common filters remove from each language, in every order they can stand in."""
+    return filter_audit.audit_filters(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
