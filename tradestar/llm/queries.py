@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradestar.llm import (contamination, disclosure, filter_audit, language, line_chunks, line_quality, main_text, mixing, near_copies,
-                           order_sketch, ranked_search)
+                           order_sketch, ranked_search, repeated_strings)
 from tradestar.sources.tables import read_table
 
 
@@ -100,3 +100,10 @@ def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """What five common filters remove from each language, in every order they can stand in."""
     return filter_audit.audit_filters(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def repeated_string_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere in strings of 400 bytes, and a digest of the rest."""
+    rest = repeated_strings.drop_repeated_strings(read_table(spark, base_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["past"] - span["first"])
+    return rest.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

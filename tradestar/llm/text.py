@@ -65,3 +65,16 @@ def shingle_hashes(text: str | None, size: int = 5) -> np.ndarray:
     for k in range(size):
         total = mix(total + words[k : len(words) - size + 1 + k] + np.uint64(k + 1))
     return total
+
+
+class SpanHashes:
+    """64-bit hashes of any spans of one byte string, each in constant time."""
+
+    def __init__(self, data: bytes):
+        values = np.frombuffer(data, np.uint8)
+        powers, self._inverses = _power_tables(len(values) + 1)
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers[: len(values)], out=self._sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._sums[ends] - self._sums[starts]) * self._inverses[starts] + (ends - starts).astype(np.uint64))
