@@ -116,7 +116,7 @@ def find_contamination(
     ``documents`` needs doc_id and text, ``benchmark`` item_id and text; other columns are
     ignored.  A null or empty text has no words and is clean.  An item without words is never
     found; one without an id is found but not named.  With more items than one block holds,
-    each block is one pass over the documents, and rows equal in id and text count as one.
+    each block is one pass over the documents.
     """
     spark = documents.sparkSession
     named = benchmark.select(F.col("item_id").cast("string"), "text")
@@ -129,11 +129,13 @@ def find_contamination(
         every = passes[0]
         for more in passes[1:]:
             every = every.unionAll(more)
+        rows = F.array_repeat(F.lit(0), (F.count(F.lit(1)) / len(passes)).cast("int"))
         found = every.groupBy("doc_id", "text_hash").agg(
+            rows.alias("rows"),
             F.max("hits.n_words").alias("n_words"),
             F.flatten(F.collect_list("hits.spans")).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits.items")))).alias("items"),
-        )
+        ).withColumn("row", F.explode("rows"))
     return found.select("doc_id", "n_words", _covered(F.col("spans")).alias("n_hit"), "items")
 
 
