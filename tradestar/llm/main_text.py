@@ -19,6 +19,9 @@ _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|</?[a-zA-Z][^>]*>", re.S)
+_LEADING_ZEROS = re.compile("&#0+(?=[0-9])")
+# Numbers beyond all characters; they stand for the replacement character, as any such number does.
+_LONG_REFERENCE = re.compile("&#[0-9]{8,}")
 # Elements whose content is never text of the page.
 _OPAQUE = "script style noscript template title textarea select option button svg iframe object head".split()
 _OPAQUE_END = {name: re.compile(rf"</{name}\b[^>]*>", re.I) for name in _OPAQUE}
@@ -34,6 +37,10 @@ _OTHER_NAMES = re.compile(
     r"commentlist|disqus|replies|respond|sidebar|side|widgets?|nav\w*|menus?|breadcrumbs?|pagination|pager|footer|header|"
     r"masthead|topbar|toolbar|share|sharing|social|related|recommended|newsletter|subscribe|subscription|signup|login|search|"
     r"complementary|contentinfo|hidden)(?=$|[\s\"'_-])", re.I)
+# Words that stand beside those in the name of such a region.  Inside an article, where a section can be
+# called "related-work" or "search-history", a region is foreign only if its name holds nothing else.
+_HELPING_NAMES = set("area articles bar block box buttons button container content form icons items link links list section "
+                     "posts reading stories unit widget wrapper".split())
 _NAMING = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 ARTICLE, UNMARKED, OTHER = 1, 0, -1
 
@@ -59,6 +66,18 @@ _LAYOUT_NAMES = re.compile(r"(?:^|[\s\"'=_-])(?:sidebar|side|header|share|sharin
 _OWN_HEADER = re.compile(r"(?<![\w-])(?:entry|post|article|story|content)[_-]+header(?![\w-])", re.I)
 
 
+def _names_other_region(name: str) -> bool:
+    """Whether every word of a class, id or role speaks of something that is not the article."""
+    parts = [part for part in re.split("[_-]+", name.lower()) if part]
+    known = [part for part in parts if _OTHER_NAMES.fullmatch(part)]
+    return bool(known) and all(part in _HELPING_NAMES for part in parts if part not in known)
+
+
+def _unescaped(text: str) -> str:
+    """The text with its character references decoded, however many digits they have."""
+    return unescape(_LONG_REFERENCE.sub("&#9999999", _LEADING_ZEROS.sub("&#", text)))
+
+
 class _Element:
     """An open region of a page: its tag, what its class, id and role say, and the words in it."""
 
@@ -68,12 +87,14 @@ class _Element:
         self.own_header = bool(naming and _OWN_HEADER.search(naming))
         naming = _OWN_HEADER.sub("", naming) if self.own_header else naming
         self.named = bool(naming and _OTHER_NAMES.search(naming))
+        self.foreign_in_article = self.named and any(_names_other_region(name) for name in re.findall(r"[\w-]+", naming))
         self.layout = self.named and bool(_LAYOUT_NAMES.search(naming))
         self.wrapper, self.region = False, UNMARKED
 
     def settle(self) -> None:
         outer = self.parent.region if self.parent else UNMARKED
-        if not self.wrapper and (self.named or self.tag in _OTHER_TAGS):
+        named = self.foreign_in_article if outer == ARTICLE else self.named
+        if not self.wrapper and (named or self.tag in _OTHER_TAGS):
             self.region = OTHER
         elif self.tag in _CONTENT_TAGS and outer != OTHER:
             self.region = ARTICLE
@@ -121,7 +142,7 @@ def page_blocks(html: str | None) -> list[tuple[int, int, int, str]]:
     def add(piece: str) -> None:
         nonlocal linked
         if piece:
-            parts.append(unescape(piece) if "&" in piece else piece)
+            parts.append(_unescaped(piece) if "&" in piece else piece)
             linked += len(parts[-1].split()) if in_link else 0
 
     def close_block() -> None:
