@@ -213,3 +213,37 @@ def test_columns_named_like_added_ones(spark):
     lines = line_chunks.drop_repeated_lines(documents)
     assert {(r.runs, r.row, r.lines) for r in lines.collect()} == {("own",) * 3} and lines.columns.count("lines_removed") == 1
     assert near_copies.keep_one_of_each(documents).columns == documents.columns
+
+
+def test_unusual_numbers_in_texts_and_pages():
+    zeros = "0" * 5000
+    assert disclosure.find_identifiers(f"at {zeros}.1.1.1 now") == [(3, 1, 3 + len(zeros) + 6)]
+    assert disclosure.find_identifiers("9" * 5000 + ".1.1.1") == []
+    blocks = main_text.page_blocks(f"<p>&#{'9' * 5000}; and &#{zeros}65;</p>")
+    assert [text for *_, text in blocks] == ["� and A"]
+
+
+@pytest.mark.parametrize("section", ['section id="related-work"', 'section id="search-history"', 'div class="client-side"'])
+def test_sections_of_an_article_stay(section):
+    body = " ".join(["The survey covers many earlier methods in this field."] * 12)
+    tag = section.split()[0]
+    page = f"<article><p>{body}</p><{section}><p>Inner {body}</p></{tag}><div class='related-posts'><p>Foreign {body}</p></div></article>"
+    regions = {text.split()[0]: region for region, *_, text in main_text.page_blocks(page)}
+    assert regions == {"The": main_text.ARTICLE, "Inner": main_text.ARTICLE, "Foreign": main_text.OTHER}
+
+
+def test_repeated_rows_stay_rows_in_contamination_and_go_in_dedup(spark):
+    documents = table(spark, [prose(11, 60), prose(12, 60)]).unionAll(table(spark, [prose(11, 60)]))
+    benchmark = spark.createDataFrame([("1", prose(3, 14)), ("2", prose(4, 14))], "item_id string, text string")
+    for block_words in (contamination.BLOCK_WORDS, 1):
+        assert contamination.find_contamination(documents, benchmark, block_words=block_words).count() == 3
+    assert sorted(r.doc_id for r in near_copies.keep_one_of_each(documents).collect()) == [0, 1]
+
+
+def test_near_copies_find_close_pairs_in_a_family_of_less_similar_texts(spark):
+    """Forty texts hold one common passage and are about 0.7 alike; two of them have a copy with one word changed."""
+    common = prose(21, 300).split()
+    family = [" ".join(common + prose(100 + k, 60).split()) for k in range(40)]
+    changed = [family[k].replace(family[k].split()[320], "changed", 1) for k in (7, 31)]
+    groups = {r.doc_id: r.group_id for r in near_copies.near_copy_groups(table(spark, family + changed)).collect()}
+    assert (groups[40], groups[41]) == (7, 31) and len(set(groups.values())) == 40

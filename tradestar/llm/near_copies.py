@@ -13,9 +13,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from tradestar.llm.text import mix, shingle_hashes
 from tradestar.operators.components import connected_components
@@ -90,27 +90,23 @@ def text_bands(texts: pd.Series) -> pd.Series:
     return texts.map(bands, na_action=None)
 
 
-@F.pandas_udf(BinaryType())
+@F.pandas_udf(ArrayType(IntegerType()))
 def text_bag(texts: pd.Series) -> pd.Series:
-    """The text's shingles as a sorted array of hashes, the n-th copy of one told from the first."""
-    def bag(text: str | None) -> bytes:
+    """The text's shingles as different numbers, the n-th copy of one told from the first."""
+    def bag(text: str | None) -> np.ndarray:
         shingles = np.sort(shingle_hashes(text, SHINGLE_WORDS))
         starts = np.flatnonzero(np.diff(shingles, prepend=~shingles[:1]))
         copy = np.arange(len(shingles)) - np.repeat(starts, np.diff(starts, append=len(shingles)))
-        return np.sort(mix(shingles + copy.astype(np.uint64) * _STEP) >> np.uint64(32)).astype(np.uint32).tobytes()
+        return np.unique((mix(shingles + copy.astype(np.uint64) * _STEP) >> np.uint64(32)).astype(np.uint32)).view(np.int32)
 
     return texts.map(bag, na_action=None)
 
 
-@F.pandas_udf(DoubleType())
-def bag_overlap(left: pd.Series, right: pd.Series) -> pd.Series:
+def bag_overlap(left: Column, right: Column) -> Column:
     """Weighted Jaccard similarity of two bags."""
-    def overlap(a: bytes, b: bytes) -> float:
-        both = np.sort(np.concatenate((np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32))), kind="stable")
-        shared = int((both[1:] == both[:-1]).sum())
-        return shared / (len(both) - shared) if len(both) else 1.0
-
-    return pd.Series([overlap(a, b) for a, b in zip(left, right)])
+    shared = F.size(F.array_intersect(left, right))
+    every = F.size(left) + F.size(right) - shared
+    return F.when(every > 0, shared / every).otherwise(1.0)
 
 
 def _verified(documents: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
@@ -118,14 +114,14 @@ def _verified(documents: DataFrame, pairs: DataFrame, similarity: float) -> Data
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     bags = materialize(documents.select("doc_id", "text").join(bounded_broadcast(ids), "doc_id").select("doc_id", text_bag("text").alias("bag")))
     left, right = (bags.select(F.col("doc_id").alias(side), F.col("bag").alias(f"bag_{side}")) for side in "ab")
-    return pairs.join(left, "a").join(right, "b").where(bag_overlap("bag_a", "bag_b") >= similarity).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(bag_overlap(F.col("bag_a"), F.col("bag_b")) >= similarity).select("a", "b")
 
 
 def _cell_counts(bags: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total = np.zeros(COUNT_CELLS, np.int64)
     for batch in bags:
         for bag in batch["bag"]:
-            np.add.at(total, np.frombuffer(bag, np.uint32) % COUNT_CELLS, 1)
+            np.add.at(total, bag.view(np.uint32) % COUNT_CELLS, 1)
     cells = np.flatnonzero(total)
     yield pd.DataFrame({"cell": cells, "n": total[cells]})
 
@@ -144,24 +140,26 @@ def _sharing_rare_shingles(documents: DataFrame, members: DataFrame, similarity:
 
     @F.pandas_udf("array<struct<shingle: long, place: int>>")
     def rarest(bags: pd.Series) -> pd.Series:
-        def first(bag: bytes) -> list[dict]:
-            shingles = np.frombuffer(bag, np.uint32)
+        def first(bag: np.ndarray) -> list[dict]:
+            shingles = bag.view(np.uint32)
             order = np.lexsort((shingles, shared_counts.value[shingles % COUNT_CELLS]))
             n = len(shingles) - int(np.ceil(similarity * len(shingles) - 1e-6)) + 1
             return [{"shingle": int(shingle), "place": k} for k, shingle in enumerate(shingles[order[:n]])]
 
         return bags.map(first)
 
-    size = (F.octet_length("bag") / 4).cast("long")
+    size = F.size("bag").cast("long")
     first = materialize(bags.select("id", "group", size.alias("size"), F.explode(rarest("bag")).alias("rare")).select("id", "group", "size", "rare.*"))
     across = first.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("across")).where("across").select("shingle")
     first = materialize(first.join(across, "shingle"))
     # the smaller text of a pair shares at least 2s / (1 + s) of its shingles, so fewer of its first ones will do
     least = F.ceil(F.col("size") * (2 * similarity / (1 + similarity)) - 1e-6)
-    smaller = first.where(F.col("place") <= F.col("size") - least).select("shingle", F.col("id").alias("b"), F.col("group").alias("group_b"), F.col("size").alias("size_b"))
+    smaller = first.where(F.col("place") <= F.col("size") - least).select("shingle", F.col("id").alias("b"), F.col("group").alias("group_b"), F.col("size").alias("size_b"), F.col("place").alias("place_b"))
     in_order = F.struct("size_b", "b") < F.struct(F.col("size").alias("size_b"), F.col("id").alias("b"))
     alike = (F.col("group") != F.col("group_b")) & in_order & (F.col("size_b") >= F.col("size") * similarity - 1e-6)
-    return first.join(smaller, "shingle").where(alike).select(F.col("id").alias("a"), "b").distinct()
+    # from the first shingle that two similar texts share on, enough are left in both to reach the similarity
+    enough = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b")) >= (F.col("size") + F.col("size_b")) * (similarity / (1 + similarity)) - 1e-6
+    return first.join(smaller, "shingle").where(alike & enough).select(F.col("id").alias("a"), "b").distinct()
 
 
 def near_copy_groups(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -226,6 +224,12 @@ def near_copy_groups(documents: DataFrame, similarity: float = SIMILARITY) -> Da
 
 
 def keep_one_of_each(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents, with all their columns, less those that are near copies of one with a smaller doc_id."""
+    """The documents, with all their columns, less those that are near copies of one with a smaller doc_id.
+
+    Of rows equal in doc_id and text one stays.  Rows without a doc_id all stay.
+    """
     extra = near_copy_groups(documents, similarity).where("doc_id != group_id").select("doc_id")
-    return documents.join(extra, "doc_id", "left_anti")
+    kept = documents.join(extra, "doc_id", "left_anti").select(documents.columns)
+    repeated = bounded_broadcast(kept.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("doc_id"))
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(documents.columns)
