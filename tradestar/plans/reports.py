@@ -32,10 +32,10 @@ def _ratio(num: F.Column, den: F.Column) -> F.Column:
 
 
 # ---------------------------------------------------------------- trade_summary
-def trade_summary(rows: DataFrame, regimes: DataFrame, countries: DataFrame) -> DataFrame:
-    """Monthly trade value by direction and continent of origin; NULL groups kept."""
+def trade_summary(rows: DataFrame, regimes: DataFrame, countries: DataFrame, *by: str) -> DataFrame:
+    """Monthly trade value by direction and continent of origin, and by further columns if given; NULL groups kept."""
     df = with_continent(with_direction(rows.drop("operation"), regimes, "operation"), countries)
-    return df.groupBy("date_id", "operation", "continent").agg(
+    return df.groupBy(*by, "date_id", "operation", "continent").agg(
         F.count(F.lit(1)).alias("n_items"), _sum("usd_fob").alias("usd_fob"), _sum("usd_totals").alias("usd_totals"))
 
 

@@ -32,8 +32,8 @@ def project_rename(raw: DataFrame, mapping: dict[str, str] = STAGING_RENAMES) ->
     return raw.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
 
 
-def staging(raw: DataFrame) -> DataFrame:
-    """Clean raw rows one for one into the 26 staging columns; nothing is filtered."""
+def staging(raw: DataFrame, *keep: str) -> DataFrame:
+    """Clean raw rows one for one into the 26 staging columns; nothing is filtered.  Raw columns in ``keep`` follow as they are."""
     derived = {
         "transport_type": impute_transport("medio_transporte", "aduana", "pais_origen", "pais_procedenciadestino"),
         "country_origin": strip_country_prefix("pais_origen"),
@@ -42,7 +42,7 @@ def staging(raw: DataFrame) -> DataFrame:
         "brand": coalesce_brand("marca_item", "marca_subitem"),
     }
     renamed = {dst: F.col(src) for src, dst in STAGING_RENAMES.items()}
-    return raw.select(*[(derived.get(c, renamed.get(c))).alias(c) for c in STAGING_COLUMNS])
+    return raw.select(*[(derived.get(c, renamed.get(c))).alias(c) for c in STAGING_COLUMNS], *keep)
 
 
 def dim_customs(stg: DataFrame) -> DataFrame:
