@@ -669,6 +669,27 @@ def tariff_code_suggestion_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.tariff_code_suggestion(staging_rows(spark, base_dir))
 
 
+def misdeclared_items_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each declared item has a wrong value, learned from the items examined after clearance."""
+    from tradestar.plans import misdeclaration
+    from tradestar.sources.tables import read_table
+
+    raw = raw_table(spark, base_dir)
+    model = misdeclaration.train_misdeclaration_model(raw, read_table(spark, base_dir, "audited_items"))
+    columns = ["load_period", "aduana", "pais_origen", "unidad_medida_estadistica", "posicion", "cantidad_estadistica", "fob_dolar"]
+    return misdeclaration.score_items(raw.select(*columns), model)
+
+
+def lasting_dimension_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offices, transport modes and units with ids that later months never change."""
+    from tradestar.plans import lasting_ids
+    from tradestar.session import scratch_dir
+
+    store = scratch_dir(spark, "lasting-ids")
+    lasting_ids.load_months(raw_table(spark, base_dir), countries_table(spark, base_dir), store)
+    return lasting_ids.lasting_dimensions(spark, store)
+
+
 def trade_price_volume_index_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price and volume index of imports and exports for each year."""
     return reports.trade_price_volume_index(staging_rows(spark, base_dir), regimes_table(spark, base_dir))
