@@ -14,6 +14,7 @@ from tradestar.customs import DECLARED_CHECKS, RAW_SOURCE_FIELDS, STAGING_RENAME
 from tradestar.functions import cleaning as fx
 from tradestar.operators import quality
 from tradestar.plans import audits, reports, star
+from tradestar.session import materialize
 from tradestar.sources.tables import read_table, scan_raw_table, table_path
 
 
@@ -672,7 +673,6 @@ def tariff_code_suggestion_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def misdeclared_items_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely each declared item has a wrong value, learned from the items examined after clearance."""
     from tradestar.plans import misdeclaration
-    from tradestar.sources.tables import read_table
 
     raw = raw_table(spark, base_dir)
     model = misdeclaration.train_misdeclaration_model(raw, read_table(spark, base_dir, "audited_items"))
@@ -680,6 +680,20 @@ def misdeclared_items_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return misdeclaration.score_items(raw.select(*columns), model)
 
 
+def brand_makers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The maker of every declared brand text, found through the spellings that a clerk traced to their maker."""
+    from tradestar.operators.linkage import link_spellings
+
+    reviews = read_table(spark, base_dir, "brand_reviews")
+    declared = staging_rows(spark, base_dir).groupBy("brand").agg(F.count(F.lit(1)).alias("n_items"))
+    reviewed = reviews.groupBy(F.col("marca").alias("brand"), "maker").agg(F.count(F.lit(1)).alias("n_reviews"))
+    texts = declared.unionByName(reviewed, allowMissingColumns=True).na.fill(0, ["n_items", "n_reviews"])
+    linked = materialize(link_spellings(texts.groupBy("brand").agg(F.sum(F.col("n_items") + F.col("n_reviews")).alias("n"), F.sum("n_items").alias("n_items"))))
+    traced = reviewed.where("maker is not null").join(linked.select("brand", "entity"), "brand").groupBy("entity", "maker").agg(F.sum("n_reviews").alias("n"))
+    makers = traced.groupBy("entity").agg(F.max(F.struct("n", "maker"))["maker"].alias("maker"))
+    return linked.where("n_items > 0").join(makers, "entity", "left").select("brand", "entity", "maker", "n_items")
+
+
 def lasting_dimension_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Offices, transport modes and units with ids that later months never change."""
     from tradestar.plans import lasting_ids

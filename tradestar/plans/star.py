@@ -138,8 +138,8 @@ def build_dimensions(stg: DataFrame) -> Dimensions:
                       dim_hs_code(stg))
 
 
-def fact_trade(stg: DataFrame, dims: Dimensions, countries: DataFrame) -> DataFrame:
-    """One fact row per staging row: names replaced by ids, measures kept.
+def fact_trade(stg: DataFrame, dims: Dimensions, countries: DataFrame, *keep: str) -> DataFrame:
+    """One fact row per staging row: names replaced by ids, measures and columns in ``keep`` kept.
 
     Ids come from exact equality, so NULL or unmatched names get NULL ids; the
     dimensions and the country lookup are bounded, materialized and broadcast, so the
@@ -152,7 +152,7 @@ def fact_trade(stg: DataFrame, dims: Dimensions, countries: DataFrame) -> DataFr
     out = lookup_id(out, dims.transports, "transport_type", "transport_type", "transport_id", store=False)
     out = lookup_id(out, dims.measurements, "measurement_name", "measurement_name", "measurement_id", store=False)
     out = with_country_ids(out, countries)
-    return out.select(*FACT_COLUMNS)
+    return out.select(*FACT_COLUMNS, *keep)
 
 
 def fact_from_raw(raw: DataFrame, countries: DataFrame) -> DataFrame:
