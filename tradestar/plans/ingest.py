@@ -23,11 +23,13 @@ from tradestar.plans import star
 from tradestar.session import materialize
 from tradestar.sources import extracts as ex
 from tradestar.sources.fetch import fetch_extracts
+from tradestar.sources.recognition import recognise_headers, with_recognised_headers
 from tradestar.sources.storage import (
     empty_periods,
     materialize_view,
     missing_path,
     period_literal,
+    read_archive,
     read_raw,
     replace_periods,
     write_archive,
@@ -177,6 +179,20 @@ def apply_reissued_extracts(lines: DataFrame, raw_dir: str, report_dir: str) ->
     return report
 
 
+def load_renamed_extracts(lines: DataFrame, known: DataFrame, raw_dir: str, archive_dir: str, report_dir: str) -> tuple[LoadResult, DataFrame]:
+    """Load extracts whose headers may have been renamed; ``known`` rows show what each raw column usually holds.
+
+    Returns the load and, for each unknown header, the column it was taken for or the reason for
+    doubt.  A column in doubt stays NULL in the months loaded.
+    """
+    recognised = materialize(recognise_headers(lines, known))
+    (recognised.withColumn("period", ex.file_period("file_name")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(f"{report_dir}/_renamed_headers"))
+    for r in recognised.where("column_name is null").select("file_name", "header", "fitting").collect():
+        log.warning("extract %s: header %r fits %s and fills no column", r.file_name, r.header, r.fitting or "no column")
+    return load_extract_lines(with_recognised_headers(lines, recognised), raw_dir, archive_dir, report_dir), recognised
+
+
 # ---------------------------------------------------------------- star build and publishing
 MODEL_NAMES = ["dim_customs", "dim_transports", "dim_measurements", "dim_dates", "dim_hs_code", "fact_trade"]
 
@@ -205,6 +221,16 @@ def build_star(raw: DataFrame, countries: DataFrame, build_dir: str) -> dict[str
     return stored
 
 
+def restore_from_archive(spark: SparkSession, archive_dir: str, countries: DataFrame, raw_dir: str, build_dir: str) -> dict[str, DataFrame]:
+    """Rebuild the raw table and the star from the monthly CSV archive alone, as after a loss of the warehouse.
+
+    Each archived month replaces that month in ``raw_dir``, so restoring twice gives the same rows.
+    The archive may stand in any store that Spark reads.  Texts that were empty come back as NULL.
+    """
+    replace_periods(read_archive(spark, archive_dir), raw_dir)
+    return build_star(read_raw(spark, raw_dir), countries, build_dir)
+
+
 def current_build(spark: SparkSession, warehouse_dir: str) -> str | None:
     """The folder of the published star, or None before the first publish."""
     try:

@@ -704,6 +704,47 @@ def lasting_dimension_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return lasting_ids.lasting_dimensions(spark, store)
 
 
+def rolling_year_estimates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct brands and typical item values of each year up to a month, from summaries stored per month."""
+    from tradestar.plans import monthly_summaries
+    from tradestar.session import scratch_dir
+
+    store = scratch_dir(spark, "monthly-summaries")
+    monthly_summaries.store_months(raw_table(spark, base_dir), store)
+    return monthly_summaries.rolling_year_estimates(spark, store)
+
+
+def goods_search_by_relevance_job(spark: SparkSession, base_dir: str, phrase: str = "bomba de acero para motor") -> DataFrame:
+    """The ten goods descriptions that match a phrase best, with their items and FOB value."""
+    from tradestar.operators import goods_index
+    from tradestar.session import scratch_dir
+
+    index = scratch_dir(spark, "goods-index")
+    goods_index.build_index(staging_rows(spark, base_dir), index)
+    return goods_index.search(spark, index, phrase)
+
+
+def publish_with_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The published fact of a star built from sound rows alone; rows that break a check are set aside."""
+    from tradestar.plans import ingest, quarantine
+    from tradestar.session import scratch_dir
+
+    warehouse = scratch_dir(spark, "quarantine")
+    quarantine.publish_with_quarantine(raw_table(spark, base_dir), countries_table(spark, base_dir), warehouse)
+    return ingest.open_star(spark, warehouse)["fact_trade"]
+
+
+def restore_from_archive_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive every loaded month as CSV, then rebuild the raw table and the star from the archive alone."""
+    from tradestar.plans import ingest
+    from tradestar.session import scratch_dir
+    from tradestar.sources.storage import write_archive
+
+    work = scratch_dir(spark, "restore")
+    write_archive(raw_table(spark, base_dir), f"{work}/archive")
+    return ingest.restore_from_archive(spark, f"{work}/archive", countries_table(spark, base_dir), f"{work}/raw", f"{work}/star")["fact_trade"]
+
+
 def trade_price_volume_index_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price and volume index of imports and exports for each year."""
     return reports.trade_price_volume_index(staging_rows(spark, base_dir), regimes_table(spark, base_dir))
