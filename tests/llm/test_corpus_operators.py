@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,41 @@ def test_mix_meets_targets_and_limits(spark):
     assert ((totals.taken - totals.target).abs() <= 20).all()
 
 
+def test_mix_keeps_the_shares_of_short_and_long_documents(spark):
+    # one source of mostly short documents and one of mostly long ones, the second to be read twice as often
+    rows = [(k, prose(k, 20 if k % 4 else 200), "a") for k in range(800)] + [(800 + k, prose(k, 200 if k % 4 else 20), "b") for k in range(800)]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    taken, source = mix.copies * mix["size"], mix.doc_id >= 800
+    assert taken[source].sum() == pytest.approx(mix.target[source].iloc[0], abs=20)
+    assert taken[mix["size"] == 20].sum() / taken.sum() == pytest.approx(mix["size"][mix["size"] == 20].sum() / mix["size"].sum(), abs=0.005)
+    # within a source, short and long documents get different rates
+    rates = (taken.groupby([source, mix["size"]]).sum() / mix["size"].groupby([source, mix["size"]]).sum()).tolist()
+    assert abs(rates[0] - rates[1]) > 0.02
+
+
+def test_length_multipliers_equal_iterative_scaling(spark):
+    words, target = np.array([[300.0, 500], [200, 40], [10, 900]]), np.array([700.0, 350, 900])
+    table = np.pad(words, ((0, 0), (0, mixing.LENGTH_CLASSES - 2)))
+    sources = spark.createDataFrame([(w.tolist(), t) for w, t in zip(table, target.tolist())], "words array<double>, target double")
+    of_length = mixing.length_multipliers(sources, max_copies=100)
+    found = table * np.exp(mixing.source_multipliers(table, target, of_length, 100)[:, None] + of_length)
+    scaled = words.copy()
+    for _ in range(500):
+        scaled *= (words.sum(axis=0) / scaled.sum(axis=0))
+        scaled *= (target / scaled.sum(axis=1))[:, None]
+    assert found[:, :2] == pytest.approx(scaled, rel=1e-2)
+
+
+def test_repeated_rows_and_missing_ids_are_mixed_once_each(spark):
+    rows = [(1, prose(1, 9), "a"), (1, prose(1, 9), "a"), (None, prose(2, 8), "a"), (None, prose(3, 8), None), (None, None, None), (2, prose(4, 50), "b")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mixing.mix_sources(documents)
+    assert mix.count() == len(rows)
+    taken = mixing.take_copies(documents)
+    assert taken.count() == mix.agg(F.sum("copies")).first()[0]
+    assert taken.where("doc_id is null").count() == mix.where("doc_id is null").agg(F.sum("copies")).first()[0] > 0
+
+
 def test_language_is_found_in_held_out_documents(spark):
     found = queries.document_language(spark, data_dir()).where("held_out")
     documents = spark.read.parquet(f"{data_dir()}/documents.parquet").where("lang is not null").select("doc_id", "lang")
