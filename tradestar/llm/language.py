@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradestar.llm.text import bound_text_batches
+
 UNDETERMINED = "und"
 FEATURES = 4096
 # Training texts for each language, taken by a hash of their id.
@@ -115,6 +117,7 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PE
 
     At most about ``texts_per_language`` texts of each language are used.
     """
+    bound_text_batches(labelled.sparkSession)
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not counts:

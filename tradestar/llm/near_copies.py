@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
-from tradestar.llm.text import mix, shingle_hashes
+from tradestar.llm.text import bound_text_batches, mix, shingle_hashes
 from tradestar.operators.components import connected_components
 from tradestar.session import bounded_broadcast, materialize
 
@@ -176,6 +176,7 @@ def near_copy_groups(documents: DataFrame, similarity: float = SIMILARITY) -> Da
     comparisons a text and never all its pairs.  Texts of different groups that still share a
     band then are compared wherever their rarest shingles allow the similarity.
     """
+    bound_text_batches(documents.sparkSession)
     documents = documents.where("doc_id is not null")
     key = F.coalesce(F.md5("text"), F.concat(F.lit("null "), F.col("doc_id").cast("string")))
     keyed = materialize(documents.select("doc_id", key.alias("text_key"), text_bands("text").alias("bands")))

@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 # Lower-cases A-Z and turns every other ASCII character but digits and letters into a space.
 _FOLD = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
+# Texts are passed to Python in batches of this size; by default a batch of 10,000 long texts may take gigabytes.
+BATCH_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd, so that its powers can be inverted modulo 2**64
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
 
+def bound_text_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the bytes of an Arrow batch, unless it is lower already."""
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(limit).rstrip("bB")) > BATCH_BYTES:
+        spark.conf.set(limit, str(BATCH_BYTES))
+
+
 def fold(text: str | None) -> bytes:
     """The text in UTF-8 with its words in lower case and spaces between them; nothing for None."""
     return (text or "").encode("utf-8", "replace").translate(_FOLD)
