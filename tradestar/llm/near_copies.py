@@ -206,8 +206,9 @@ def near_copy_groups(documents: DataFrame, similarity: float = SIMILARITY) -> Da
             break
         banded = banded if tested is None else rest.select("id", "band", "company")
         tested = pairs if tested is None else tested.unionAll(pairs)
-        links = found if links is None else links.unionAll(found)
-        components = materialize(connected_components(links)).withColumnRenamed("node", "id")
+        # earlier links are kept as one link from each text to its group
+        components = materialize(connected_components(found if links is None else links.unionAll(found))).withColumnRenamed("node", "id")
+        links = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
         members = banded.join(components, "id", "left").select("id", "band", "company", F.coalesce("component", "id").alias("group"))
 
     mixed = rest.groupBy("band").agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed")
