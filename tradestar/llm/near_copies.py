@@ -133,9 +133,9 @@ def _sharing_rare_shingles(documents: DataFrame, members: DataFrame, similarity:
     of each.  Rare shingles come first, so texts that have only common passages in common are no pair.
     """
     bags = materialize(documents.select(F.col("doc_id").alias("id"), "text").join(bounded_broadcast(members), "id").select("id", "group", text_bag("text").alias("bag")))
-    cells = bags.select("bag").mapInPandas(_cell_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
+    cells = bags.select("bag").mapInPandas(_cell_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
     counts = np.zeros(COUNT_CELLS, np.int64)
-    counts[cells["cell"]] = cells["n"]
+    counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     shared_counts = documents.sparkSession.sparkContext.broadcast(counts)
 
     @F.pandas_udf("array<struct<shingle: long, place: int>>")
