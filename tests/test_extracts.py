@@ -135,3 +135,12 @@ def test_random_quotes_match_python_csv(spark, block):
         found.setdefault(row.file_name, []).append((row.line_no, row.fields))
     for name, ls in files.items():
         assert sorted(found.get(name, []), key=lambda r: r[0]) == ref.records(ls)[1], name
+
+
+def test_loads_keep_no_texts_beside_the_values_read_from_them(spark):
+    # a made-up extract whose two columns stand in another order than in the raw table
+    lines = [("import-export_2024_ENERO_000.csv", dt.datetime(2024, 2, 1), n, line) for n, line in enumerate(["item,operacion", "7,IMPORTACION", "x,EXPORTACION"], 1)]
+    with ex.ParsedExtracts(spark.createDataFrame(lines, LINE_SCHEMA)) as parsed:
+        assert not [c for c in parsed.bound.columns if c.startswith("t_")]
+        assert [(r.operacion, r.item) for r in parsed.rows().collect()] == [("IMPORTACION", 7)]
+        assert parsed.report().first().n_bad == 1
