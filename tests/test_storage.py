@@ -1,8 +1,10 @@
 """Archive round trips, period replacement and appends on rows the tests build."""
 
 import datetime as dt
+import gzip
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 from tradestar.customs import RAW_SCHEMA
 from tradestar.sources import storage
@@ -42,3 +44,11 @@ def test_replace_is_idempotent_and_append_duplicates(spark):
     got = storage.read_raw(spark, raw)
     assert got.where("load_period = DATE'2024-02-01'").count() == 3
     assert got.count() == 5
+
+
+def test_archive_is_compressed_csv_with_a_header(spark):
+    folder = tempfile.mkdtemp() + "/archive"
+    storage.write_archive(_rows(spark, dt.date(2024, 1, 1), ["a"] * 100), folder)
+    (file,) = Path(folder, "load_period=2024-01-01").glob("*.csv.gz")
+    header, *records = gzip.decompress(file.read_bytes()).decode().splitlines()
+    assert header.split(",")[0] == "operacion" and len(records) == 100
