@@ -52,3 +52,11 @@ def test_archive_is_compressed_csv_with_a_header(spark):
     (file,) = Path(folder, "load_period=2024-01-01").glob("*.csv.gz")
     header, *records = gzip.decompress(file.read_bytes()).decode().splitlines()
     assert header.split(",")[0] == "operacion" and len(records) == 100
+
+
+def test_gathered_rows_replace_their_periods_without_a_shuffle(spark):
+    folder = tempfile.mkdtemp()
+    rows = _rows(spark, dt.date(2024, 1, 1), ["a", "b"]).unionByName(_rows(spark, dt.date(2024, 2, 1), ["c"])).coalesce(1)
+    for _ in range(2):
+        storage.replace_periods(rows, f"{folder}/raw", gathered=True)
+    assert sorted(r.mercaderia for r in storage.read_raw(spark, f"{folder}/raw").collect()) == ["a", "b", "c"]
