@@ -283,3 +283,18 @@ def test_near_copies_find_close_pairs_in_a_family_of_less_similar_texts(spark):
     changed = [family[k].replace(family[k].split()[320], "changed", 1) for k in (7, 31)]
     groups = {r.doc_id: r.group_id for r in near_copies.near_copy_groups(table(spark, family + changed)).collect()}
     assert (groups[40], groups[41]) == (7, 31) and len(set(groups.values())) == 40
+
+
+@pytest.mark.parametrize("crowd", [1000, 0])
+def test_near_copies_of_many_variants_take_few_rounds(spark, monkeypatch, crowd):
+    """Small families of variants are settled at once; no list of ids is broadcast beyond its bound."""
+    rounds, components = [], near_copies.connected_components
+    monkeypatch.setattr(near_copies, "connected_components", lambda edges: rounds.append(1) or components(edges))
+    monkeypatch.setattr(near_copies, "CROWD", crowd)
+    monkeypatch.setattr(near_copies, "BROADCAST_BYTES", 0)
+    words = prose(9, 300).split()
+    variants = [words[:40 * k] + prose(50 + k, 20).split() + words[40 * k + 20:] for k in range(7)]
+    texts = [" ".join(v[:290] + [f"end{copy}"] + v[291:]) for v in variants for copy in range(3)]
+    groups = {r.doc_id: r.group_id for r in near_copies.near_copy_groups(table(spark, texts)).collect()}
+    assert groups == {k: k - k % 3 for k in range(21)}
+    assert crowd == 0 or len(rounds) <= 3
