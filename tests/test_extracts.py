@@ -7,6 +7,7 @@ import duckdb
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import extract_bruteforce as ref
 from tradestar.sources.extracts import scan_csv_tolerant
@@ -144,3 +145,13 @@ def test_loads_keep_no_texts_beside_the_values_read_from_them(spark):
         assert not [c for c in parsed.bound.columns if c.startswith("t_")]
         assert [(r.operacion, r.item) for r in parsed.rows().collect()] == [("IMPORTACION", 7)]
         assert parsed.report().first().n_bad == 1
+
+
+def test_a_long_file_is_classified_in_several_blocks(spark):
+    """One file of 20,000 lines, made up here, with a quoted line break across a border of blocks."""
+    text = F.when(F.col("id") == ex.DEFAULT_BLOCK, 'a,"b').when(F.col("id") == ex.DEFAULT_BLOCK + 1, 'c",d').otherwise("a,b")
+    lines = spark.range(1, 20_001).select(F.lit("x.csv").alias("file_name"), F.col("id").alias("line_no"), text.alias("line"))
+    found = ex.classify_lines(lines).agg(F.count_distinct("blk").alias("blocks"), F.count_if("in_quote").alias("inside"),
+                                         F.max(F.when(F.col("in_quote"), F.col("rec"))).alias("rec")).first()
+    assert found.blocks > 1
+    assert (found.inside, found.rec) == (1, ex.DEFAULT_BLOCK)
