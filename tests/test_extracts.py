@@ -155,3 +155,12 @@ def test_a_long_file_is_classified_in_several_blocks(spark):
                                          F.max(F.when(F.col("in_quote"), F.col("rec"))).alias("rec")).first()
     assert found.blocks > 1
     assert (found.inside, found.rec) == (1, ex.DEFAULT_BLOCK)
+
+
+def test_only_marked_lines_are_put_in_order(spark):
+    """Of 1,000 lines, made up here, only those of one record with a line break and a blank one are irregular."""
+    text = F.when(F.col("id") == 500, 'a,"b').when(F.col("id") == 501, 'c",d').when(F.col("id") == 900, "").otherwise('a,"b,c"')
+    lines = spark.range(1, 1_001).select(F.lit("x.csv").alias("file_name"), F.col("id").alias("line_no"), text.alias("line"))
+    found = sorted(tuple(r) for r in ex.irregular_lines(lines).select("line_no", "in_quote", "is_blank", "rec").where("not is_blank").collect())
+    assert found == [(500, False, False, 500), (501, True, False, 500)]
+    assert [r.line_no for r in ex.irregular_lines(lines).where("is_blank").collect()] == [900]
