@@ -164,3 +164,12 @@ def test_only_marked_lines_are_put_in_order(spark):
     found = sorted(tuple(r) for r in ex.irregular_lines(lines).select("line_no", "in_quote", "is_blank", "rec").where("not is_blank").collect())
     assert found == [(500, False, False, 500), (501, True, False, 500)]
     assert [r.line_no for r in ex.irregular_lines(lines).where("is_blank").collect()] == [900]
+
+
+def test_periods_are_read_once_for_each_file(spark):
+    # a made-up extract
+    lines = _made_up_file(spark, "import-export_2024_ENERO_000.csv", ["item,operacion", "7,IMPORTACION"])
+    with ex.ParsedExtracts(lines) as parsed:
+        periods = parsed.rows().select("load_period")
+        assert ex.EXTRACT_NAME_PATTERN not in periods._jdf.queryExecution().optimizedPlan().toString()
+        assert periods.first().load_period == dt.date(2024, 1, 1)
